@@ -43,7 +43,7 @@ def require_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
 
 def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Matched target rows take all source values, new keys are added, the rest stay."""
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    kept = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns), allowMissingColumns=False)
 
 

@@ -22,7 +22,7 @@ from paddock.plans.presentation import (
     touched_rows,
     widen_results,
 )
-from paddock.plans.processed import CLEANERS, PROCESSED
+from paddock.plans.processed import AUDIT, CLEANERS, PROCESSED
 from paddock.plans.quality import quarantine_reasons
 from paddock.plans.state import FACTS
 from paddock.plans.warehouse import Warehouse
@@ -123,7 +123,7 @@ def ingest_all_drops(spark: SparkSession, raw_dir: str, dataset: str, root: str,
     dates = [r["file_date"] for r in raw.select("file_date").distinct().orderBy("file_date").collect()]
     for fd in dates:
         load_dataset(spark, wh, dataset, raw.where(F.col("file_date") == F.lit(fd)), data_source)
-    return wh.read_public(spark, dataset)
+    return wh.read(spark, dataset).select(*PROCESSED[dataset].columns, *AUDIT)
 
 
 __all__ = [

@@ -151,6 +151,8 @@ def backfill(spark: SparkSession, raw_dir: str, wh: Warehouse, data_source: str
     without the per-drop loop.
     """
     h = DropHistory(spark, raw_dir, data_source, now, wh.bucket_width)
+    # Cleaned results feed four tables; keep them for the length of the backfill.
+    cleaned = h.keep("results")
     for d in DIMENSIONS:
         p = PROCESSED[d].partition
         write_overwrite(h.current(d), wh.path(d), [p] if p else [])
@@ -162,6 +164,13 @@ def backfill(spark: SparkSession, raw_dir: str, wh: Warehouse, data_source: str
     overwrite_partitions(standings_of_drivers(rr_stored), wh.path("driver_standings"), "race_year")
     overwrite_partitions(standings_of_teams(rr_stored), wh.path("constructor_standings"), "race_year")
     overwrite_partitions(scored_after(h), wh.path("calculated_race_results"), "race_bucket")
+    cleaned.unpersist()
+
+
+BACKFILL_COLUMNS = [
+    "result_id", "race_id", "driver_id", "constructor_id", "position", "position_text", "position_order",
+    "points", "laps", "time", "milliseconds", "ingestion_date", "data_source", "file_date",
+]
 
 
 def backfill_drops(spark: SparkSession, raw_dir: str, data_source: str = "ergast") -> DataFrame:
@@ -169,7 +178,7 @@ def backfill_drops(spark: SparkSession, raw_dir: str, data_source: str = "ergast
     wh = Warehouse(fresh_dir(spark, "backfill"))
     h = DropHistory(spark, raw_dir, data_source)
     overwrite_partitions(h.current("results"), wh.path("results"), "race_bucket")
-    return wh.read_public(spark, "results")
+    return wh.read(spark, "results").select(*BACKFILL_COLUMNS)
 
 
 # --- per-dataset loads -----------------------------------------------------

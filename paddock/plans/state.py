@@ -63,6 +63,12 @@ class DropHistory:
             self._cleaned[dataset] = df
         return self._cleaned[dataset]
 
+    def keep(self, dataset: str) -> DataFrame:
+        """Persist a dataset's cleaned rows for reuse by several tables; the
+        caller unpersists the returned frame when done."""
+        self._cleaned[dataset] = self.cleaned(dataset).persist()
+        return self._cleaned[dataset]
+
     def current(self, dataset: str) -> DataFrame:
         """The processed table after the last drop."""
         if dataset in FACTS:
