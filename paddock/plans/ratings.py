@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.state import DropHistory
+from paddock.session import fresh_dir
+from paddock.sources.tables import materialize
 
 DAMPING = 0.85
 
@@ -40,14 +42,15 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
     With even spreading the stationary vector is proportional to the
     solution of ``y = 1 + damping * A y`` (A the column-normalised edge
     matrix), so the iteration needs no global sum per step: ``y`` is
-    iterated lazily, checkpointed every ``check_every`` steps (which also
-    cuts the plan), and normalised once at the end.  Stops when the
+    iterated lazily, written to the shared folder every ``check_every``
+    steps (which also cuts the plan), and normalised once at the end.  Stops when the
     normalised scores move less than ``tol`` (L1) between checkpoints.
     The per-driver vector is broadcast to the race-clustered entries only
     while the driver count is under ``broadcast_limit``; beyond that the
     join shuffles.
     """
     spark = entries.sparkSession
+    work = fresh_dir(spark, "pagerank")
     per_race = Window.partitionBy("race_id").orderBy("pos")
     better = F.count(F.lit(1)).over(per_race.rangeBetween(Window.unboundedPreceding, -1))
     worse = F.count(F.lit(1)).over(per_race.rangeBetween(1, Window.unboundedFollowing))
@@ -55,18 +58,17 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
     nodes = (
         counted.where((F.col("n_better") > 0) | (F.col("n_worse") > 0))
         .groupBy("driver_id").agg(F.sum("n_better").cast("double").alias("out_w"))
-        .checkpoint(eager=True)
     )
+    nodes = materialize(nodes, f"{work}/nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "driver_id BIGINT, score DOUBLE")
     small = n <= broadcast_limit
-    edges = (
+    edges = materialize(
         counted.join(F.broadcast(nodes) if small else nodes, "driver_id")
-        .select("race_id", "driver_id", "pos", "out_w")
-        .repartition("race_id")
-        .checkpoint(eager=True)
-    )
+        .select("race_id", "driver_id", "pos", "out_w"),
+        f"{work}/edges",
+    ).repartition("race_id").persist()
     y = nodes.select("driver_id", "out_w", F.lit(1.0).alias("y"))
     prev = None
     for i in range(max_iter):
@@ -81,10 +83,12 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
             .select("driver_id", "out_w", (F.lit(1.0) + damping * F.col("inflow")).alias("y"))
         )
         if (i + 1) % check_every == 0:
-            y = y.checkpoint(eager=True)
+            y = materialize(y, f"{work}/y-{i + 1}")
             if prev is not None and _normalised_change(y, prev) < tol:
                 break
             prev = y
+    y = materialize(y, f"{work}/y-final")
+    edges.unpersist()
     total = y.agg(F.sum("y")).first()[0]
     return y.select("driver_id", (F.col("y") / F.lit(total)).alias("score"))
 
@@ -104,3 +108,115 @@ def driver_strength_pagerank(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scores.withColumn(
         "strength_rank", F.rank().over(Window.orderBy(F.col("score").desc()))
     )
+
+
+# --- Elo with season rating periods ----------------------------------------------
+
+ELO_BASE = 1500.0
+ELO_K = 32.0
+ELO_SCHEMA = "race_id BIGINT, driver_id BIGINT, change DOUBLE"
+
+
+def elo_race_changes(k: float = ELO_K):
+    """Per-race rating changes from pairwise finishing order.
+
+    Each entrant plays every other entrant of the race: it scores 1 against
+    those it finished ahead of, 0.5 on a tie and 0 otherwise, against an
+    expectation from the rating gap.  The change is ``k`` times the mean of
+    (score - expected).  Built in a factory so workers receive it by value.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def changes(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = len(pdf)
+        if n < 2:
+            return pd.DataFrame({"race_id": pdf.race_id, "driver_id": pdf.driver_id, "change": 0.0})
+        order = pdf.order.to_numpy(dtype=float)
+        r = pdf.rating.to_numpy(dtype=float)
+        score = (order[:, None] < order[None, :]) + 0.5 * (order[:, None] == order[None, :])
+        expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
+        np.fill_diagonal(score, 0.0)
+        np.fill_diagonal(expected, 0.0)
+        change = k * (score - expected).sum(axis=1) / (n - 1)
+        return pd.DataFrame({"race_id": pdf.race_id.to_numpy(), "driver_id": pdf.driver_id.to_numpy(),
+                             "change": change})
+
+    return changes
+
+
+def elo_entries(h: DropHistory) -> DataFrame:
+    """One row per driver and race with a finishing order, with season and date."""
+    races = h.raw_races_current().select("race_id", "race_year", "race_date")
+    return (
+        h.results.where(F.col("position_order").isNotNull() & F.col("driver_id").isNotNull())
+        .groupBy("race_id", "driver_id").agg(F.min("position_order").alias("order"))
+        .join(races, "race_id", "inner")
+    )
+
+
+def elo_ratings(entries: DataFrame, k: float = ELO_K, base: float = ELO_BASE) -> DataFrame:
+    """Race-by-race Elo ratings with one rating period per season.
+
+    Within a season every race is scored against the ratings the drivers
+    held when the season began, so all races of a season are computed in
+    parallel (one pandas group per race, bounded by its entrants).  The
+    season's changes are summed into the ratings that start the next
+    season: one checkpointed Spark job per season, never the whole history
+    in one task.  Each result row reports the rating before the race (the
+    season-start rating plus earlier changes that season, in date order),
+    the change and the rating after.
+    """
+    spark = entries.sparkSession
+    work = fresh_dir(spark, "elo")
+    entries = materialize(entries.repartition("race_id"), f"{work}/entries")
+    seasons = [r[0] for r in entries.select("race_year").distinct().orderBy("race_year").collect()]
+    changes_fn = elo_race_changes(k)
+    ratings = spark.createDataFrame([], "driver_id BIGINT, rating DOUBLE, starts ARRAY<STRUCT<race_year: INT, rating: DOUBLE>>")
+    for season in seasons:
+        ent = entries.where(F.col("race_year") == season)
+        drivers = ent.select("driver_id").distinct()
+        current = drivers.join(ratings, "driver_id", "left").select(
+            "driver_id", F.coalesce("rating", F.lit(base)).alias("rating")
+        )
+        scored = ent.join(current, "driver_id")
+        season_change = (
+            scored.select("race_id", "driver_id", "order", "rating")
+            .groupBy("race_id").applyInPandas(changes_fn, ELO_SCHEMA)
+            .groupBy("driver_id").agg(F.sum("change").alias("change"))
+        )
+        started = current.join(season_change, "driver_id", "left").select(
+            "driver_id", "rating", F.coalesce("change", F.lit(0.0)).alias("change")
+        )
+        ratings = (
+            ratings.join(started, "driver_id", "full_outer")
+            .select(
+                "driver_id",
+                (F.coalesce(started["rating"], ratings["rating"]) + F.coalesce(F.col("change"), F.lit(0.0)))
+                .alias("rating"),
+                F.when(started["rating"].isNotNull(),
+                       F.concat(F.coalesce(F.col("starts"), F.array().cast(
+                           "array<struct<race_year:int,rating:double>>")),
+                           F.array(F.struct(F.lit(season).alias("race_year"), started["rating"].alias("rating")))))
+                .otherwise(F.col("starts")).alias("starts"),
+            )
+        )
+        ratings = materialize(ratings, f"{work}/ratings-{season}")
+    season_start = ratings.select("driver_id", F.explode("starts").alias("s")).select(
+        "driver_id", F.col("s.race_year").alias("race_year"), F.col("s.rating").alias("season_rating")
+    )
+    rated = entries.join(season_start, ["driver_id", "race_year"])
+    per_race = rated.select("race_id", "driver_id", "order", F.col("season_rating").alias("rating")).groupBy(
+        "race_id").applyInPandas(changes_fn, ELO_SCHEMA)
+    w = Window.partitionBy("driver_id", "race_year").orderBy("race_date", "race_id")
+    before = F.coalesce(F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    out = rated.join(per_race, ["race_id", "driver_id"]).select(
+        "race_id", "race_year", "race_date", "driver_id", F.col("order").alias("finish_order"),
+        (F.col("season_rating") + before).alias("rating_before"), "change",
+    )
+    return out.withColumn("rating_after", F.col("rating_before") + F.col("change"))
+
+
+def driver_elo_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Race-by-race Elo rating of every driver, seasons as rating periods."""
+    return elo_ratings(elo_entries(DropHistory(spark, raw_dir)))

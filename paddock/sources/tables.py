@@ -76,6 +76,13 @@ def clear_partitions(
         empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={v}")
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a Parquet folder and read it back: a lineage cut that
+    leaves no trace of the old plan, for loops that feed a result back in."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def touched_partitions(target: DataFrame, source: DataFrame, partition_col: str) -> DataFrame:
     """Target rows in the partitions the source writes to."""
     touched = source.select(partition_col).distinct()

@@ -111,3 +111,16 @@ def test_championship_progression_matches_brute_force(spark, small):
     assert np.allclose(merged.cum_points_x, merged.cum_points_y)
     lead = merged.groupby("race_id").cum_points_x.transform("max")
     assert np.allclose(lead - merged.cum_points_x, merged.gap_to_leader)
+
+
+def test_elo_changes_are_zero_sum_and_chain(spark, small):
+    rows = ratings.driver_elo_ratings(spark, small).toPandas()
+    per_race = rows.groupby("race_id").change.sum()
+    assert np.allclose(per_race, 0.0, atol=1e-9)
+    assert np.allclose(rows.rating_after, rows.rating_before + rows.change)
+    first = rows.sort_values(["race_date", "race_id"]).groupby("driver_id").head(1)
+    opening = first[first.race_year == rows.race_year.min()]
+    assert np.allclose(opening.rating_before, 1500.0)
+    # Within a season a driver's next race starts from the previous race's rating.
+    for (_, _), g in rows.sort_values(["race_date", "race_id"]).groupby(["driver_id", "race_year"]):
+        assert np.allclose(g.rating_before.to_numpy()[1:], g.rating_after.to_numpy()[:-1])
