@@ -100,42 +100,54 @@ def _race_order(h: DropHistory) -> DataFrame:
     return races.select("race_id", "race_year", "race_date", F.row_number().over(w).alias("idx"))
 
 
-def championship_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Running driver championship after every round of every season.
+def progression(h: DropHistory, entity: str) -> DataFrame:
+    """Running season table after every round for drivers or teams.
 
-    Each driver gets one row per race of the season from their first result
+    Each entity gets one row per race of the season from its first result
     on: an exploded index range joined back to the calendar by (season,
-    index), so no driver-by-race product is formed by a join.
+    index), so no entity-by-race product is formed by a join.
     """
-    h = DropHistory(spark, raw_dir)
     order = _race_order(h)
     pts = (
-        h.results.join(order, "race_id", "inner")
-        .groupBy("race_year", "idx", "driver_id")
+        h.results.where(F.col(entity).isNotNull()).join(order, "race_id", "inner")
+        .groupBy("race_year", "idx", entity)
         .agg(F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("race_points"))
     )
     season_len = order.groupBy("race_year").agg(F.max("idx").alias("n"))
-    first = pts.groupBy("race_year", "driver_id").agg(F.min("idx").alias("first_idx"))
+    first = pts.groupBy("race_year", entity).agg(F.min("idx").alias("first_idx"))
     grid = first.join(season_len, "race_year").select(
-        "race_year", "driver_id", F.explode(F.sequence("first_idx", "n")).alias("idx")
+        "race_year", entity, F.explode(F.sequence("first_idx", "n")).alias("idx")
     )
     filled = (
-        grid.join(pts, ["race_year", "idx", "driver_id"], "left")
+        grid.join(pts, ["race_year", "idx", entity], "left")
         .join(order.select("race_year", "idx", "race_id"), ["race_year", "idx"], "inner")
         .withColumn("race_points", F.coalesce("race_points", F.lit(0.0)))
     )
-    running = Window.partitionBy("race_year", "driver_id").orderBy("idx").rowsBetween(
+    running = Window.partitionBy("race_year", entity).orderBy("idx").rowsBetween(
         Window.unboundedPreceding, 0
     )
     cum = filled.withColumn("cum_points", F.sum("race_points").over(running))
     at_race = Window.partitionBy("race_year", "race_id")
     return cum.select(
-        "race_year", "race_id", "driver_id", "cum_points",
+        "race_year", "race_id", entity, "cum_points",
         F.rank().over(at_race.orderBy(F.col("cum_points").desc())).alias("standing"),
         (F.max("cum_points").over(at_race) - F.col("cum_points")).alias("gap_to_leader"),
     )
 
 
+def championship_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running driver championship after every round of every season."""
+    return progression(DropHistory(spark, raw_dir), "driver_id")
+
+
+def constructor_championship_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running constructor championship after every round of every season.
+
+    Points of all a team's entries in a race add up; NULL points count as 0.
+    """
+    return progression(DropHistory(spark, raw_dir), "constructor_id")
+
+
 def win_streaks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Runs of two or more consecutive wins per driver (gaps and islands)."""
     h = DropHistory(spark, raw_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import history, ratings
@@ -87,13 +88,19 @@ def test_pagerank_matches_dense_power_iteration(spark, small):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
-def test_championship_progression_matches_brute_force(spark, small):
-    from paddock.plans.analytics import championship_progression
 
-    got = championship_progression(spark, small).toPandas()
+
+
+@pytest.mark.parametrize("entity", ["driver_id", "constructor_id"])
+def test_championship_progression_matches_brute_force(spark, small, entity):
+    from paddock.plans.analytics import progression
+
+    got = progression(DropHistory(spark, small), entity).toPandas().rename(columns={entity: "driver_id"})
     h = DropHistory(spark, small)
     races = h.raw_races_current().toPandas().sort_values(["race_year", "race_date", "race_id"])
     res = h.results.toPandas()
+    res = res[res[entity].notna()].copy()
+    res["driver_id"] = res[entity]
     res["points"] = res["points"].fillna(0.0)
     rows = []
     for year, cal in races.groupby("race_year"):
