@@ -8,7 +8,7 @@ no per-group sort, however many lap rows a season holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans.state import DropHistory
@@ -50,11 +50,16 @@ def heavy_hitter_drivers(spark: SparkSession, raw_dir: str, share: float = 0.01)
     """Drivers holding at least ``share`` of all raw lap rows.
 
     One scan: per-driver counts are combined map-side, so the shuffle holds
-    one partial count per driver and partition whatever the skew; the total
-    is the sum of those counts, taken over the small per-driver result.
+    one partial count per driver and partition whatever the skew.  The total
+    is summed from those per-driver counts (kept for the two uses) and
+    reaches the driver as one number.
     """
     raw = read_raw(spark, raw_dir, "lap_times")
-    counts = raw.groupBy(F.col("driverId").alias("driver_id")).agg(F.count(F.lit(1)).alias("lap_rows"))
-    total = F.sum("lap_rows").over(Window.partitionBy())
-    shared = counts.withColumn("share", F.col("lap_rows") / total)
+    counts = (
+        raw.groupBy(F.col("driverId").alias("driver_id")).agg(F.count(F.lit(1)).alias("lap_rows")).persist()
+    )
+    total = counts.agg(F.sum("lap_rows")).first()[0] or 0
+    if total == 0:
+        return counts.where(F.lit(False)).withColumn("share", F.lit(0.0))
+    shared = counts.withColumn("share", F.col("lap_rows") / F.lit(float(total)))
     return shared.where(F.col("share") >= share).select("driver_id", "lap_rows", "share")

@@ -117,28 +117,44 @@ def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def pit_stop_times_by_circuit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Pit-stop duration per circuit and season: count, mean, exact lower median, max.
+def lower_median(df: DataFrame, keys: list[str], value: str, bin_width: int = 1000) -> DataFrame:
+    """Exact lower median (the ceil(n/2)-th smallest value) of ``value`` per group.
 
-    The median is found with a rank inside each (circuit, season) group, a
-    distributed sort, rather than by gathering a group's values in one place.
+    A group is never sorted whole in one task.  A histogram of fixed-width
+    bins (combined map-side) locates the bin that holds the target rank;
+    only that bin's rows are then ranked to pick the value.
     """
+    binned = df.where(F.col(value).isNotNull()).withColumn("__bin", F.floor(F.col(value) / bin_width))
+    hist = binned.groupBy(*keys, "__bin").agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(*keys).orderBy("__bin")
+    cum = hist.select(
+        *keys, "__bin", "__c",
+        F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__upto"),
+        F.sum("__c").over(Window.partitionBy(*keys)).alias("__n"),
+    )
+    target = cum.where(
+        (F.col("__upto") >= F.ceil(F.col("__n") / 2)) & (F.col("__upto") - F.col("__c") < F.ceil(F.col("__n") / 2))
+    ).select(*keys, "__bin", (F.ceil(F.col("__n") / 2) - (F.col("__upto") - F.col("__c"))).alias("__k"))
+    inside = binned.join(target, [*keys, "__bin"], "inner")
+    ranked = inside.withColumn(
+        "__r", F.row_number().over(Window.partitionBy(*keys, "__bin").orderBy(value))
+    )
+    return ranked.where(F.col("__r") == F.col("__k")).select(*keys, F.col(value).alias("median"))
+
+
+def pit_stop_times_by_circuit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pit-stop duration per circuit and season: count, mean, exact lower median, max."""
     h = DropHistory(spark, raw_dir)
     races = h.raw_races_current().select("race_id", "circuit_id", "race_year")
     stops = h.current("pit_stops").where(F.col("milliseconds").isNotNull()).join(races, "race_id", "inner")
     g = ["circuit_id", "race_year"]
-    w = Window.partitionBy(*g).orderBy("milliseconds")
-    ranked = stops.select(
-        *g, "milliseconds",
-        F.row_number().over(w).alias("__r"),
-        F.count(F.lit(1)).over(Window.partitionBy(*g)).alias("__n"),
-    )
-    return ranked.groupBy(*g).agg(
+    stats = stops.groupBy(*g).agg(
         F.count(F.lit(1)).alias("stops"),
         F.avg("milliseconds").alias("mean_ms"),
-        F.max(F.when(F.col("__r") == F.ceil(F.col("__n") / 2), F.col("milliseconds"))).alias("median_ms"),
         F.max("milliseconds").alias("max_ms"),
     )
+    median = lower_median(stops, g, "milliseconds").withColumnRenamed("median", "median_ms")
+    return stats.join(median, g, "inner").select(*g, "stops", "mean_ms", "median_ms", "max_ms")
 
 
 def qualifying_gap_to_pole(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -173,3 +189,14 @@ PIT_STOP_SUMMARY_SQL = f"""WITH {PIT_STOPS_CLEANING_SQL}
 SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,
        max(milliseconds) AS longest_ms, min(lap) AS first_stop_lap
 FROM current_pit_stops GROUP BY race_id, driver_id"""
+
+PIT_STOP_TIMES_BY_CIRCUIT_SQL = f"""WITH {PIT_STOPS_CLEANING_SQL},
+stops AS (
+  SELECT r.circuitId AS circuit_id, r.year AS race_year, s.milliseconds
+  FROM current_pit_stops s
+  JOIN raw_races r ON r.raceId = s.race_id AND r.file_date = (SELECT max(file_date) FROM raw_races)
+  WHERE s.milliseconds IS NOT NULL
+)
+SELECT circuit_id, race_year, CAST(count(*) AS BIGINT) AS stops, avg(milliseconds) AS mean_ms,
+       CAST(quantile_disc(milliseconds, 0.5) AS INTEGER) AS median_ms, max(milliseconds) AS max_ms
+FROM stops GROUP BY circuit_id, race_year"""

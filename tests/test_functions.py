@@ -111,3 +111,23 @@ def test_delivery_formats_read_with_declared_schemas(spark, tmp_path):
     assert len(names) == 8
     untyped = scan_csv_untyped(spark, str(drop / "circuits.csv")).collect()
     assert untyped[0]["_c0"] == "circuitId" and len(untyped) == 2
+
+
+def test_lower_median_matches_sorting(spark):
+    import random
+
+    from paddock.plans.laps import lower_median
+
+    rng = random.Random(7)
+    rows = []
+    for g in range(30):
+        n = rng.choice([1, 2, 3, 10, 57])
+        rows += [(g, rng.choice([rng.randint(0, 120_000), 23_000, 23_000])) for _ in range(n)]
+    rows += [(99, None), (99, 5)]  # a NULL value is ignored
+    df = spark.createDataFrame(rows, "g INT, v INT")
+    got = {r.g: r.median for r in lower_median(df, ["g"], "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        want[g] = vals[(len(vals) + 1) // 2 - 1]
+    assert got == want
