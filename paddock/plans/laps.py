@@ -1,10 +1,11 @@
 """Lap timing, pit stop and qualifying analytics.
 
-The current lap table comes out of its cleaning clustered by ``race_id``,
-and every analytic here groups or windows by keys that contain
-``race_id``, so Spark reuses that clustering instead of shuffling the
-largest table again.  A race is bounded (entrants times laps), and the
-heavy veteran driver is spread over all races, so no task gets a hot key.
+The current lap table comes out of one window over its key, with repeats
+and superseded rows dropped map-side; every analytic here then groups or
+windows by keys that contain ``race_id``, so one more shuffle (of deduped
+rows, clustered by race) serves all its windows and aggregates.  A race is
+bounded (entrants times laps), and the heavy veteran driver is spread over
+all races, so no task gets a hot key.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from paddock.plans.state import DropHistory
 
 
 def _laps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return DropHistory(spark, raw_dir).current("lap_times")
+    """Current lap rows clustered by race, shared by every window below."""
+    return DropHistory(spark, raw_dir).current("lap_times").repartition("race_id")
 
 
 def fastest_laps(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 Every function here works on raw rows of any number of drops at once; all
 per-drop rules partition by ``file_date``, so the same plan cleans one new
-drop (a weekly load) or the whole history (a backfill).  Fact rows are
-clustered by ``race_id`` once, and every later window (per-drop dedupe,
-latest delivery per key) groups by keys that contain ``race_id``, so the
-whole cleaning costs one shuffle.  A race is bounded in size (its entrants
-times its laps), so this clustering cannot form a hot partition, while the
-heavy veteran driver is spread across all races.
+drop (a weekly load) or the whole history (a backfill).
+
+Skew: a drop (the first holds most of history), a driver (the veteran holds
+a tenth of the lap rows) or a group of exact copies may be huge, so nothing
+is partitioned by drop or driver alone, and copies are collapsed map-side
+before any shuffle: by a partial aggregate for results, by the partial group
+limit Spark puts under a ``row_number() == 1`` window for the single-key
+facts.  Results are then clustered by ``race_id`` once and both of their
+dedupe windows and the latest-drop choice reuse that clustering; a race is
+bounded in size (its entrants), so that cannot form a hot partition.
 """
 
 from __future__ import annotations
@@ -154,7 +158,10 @@ def dedupe_results(renamed: DataFrame) -> DataFrame:
     race and driver, then the lowest driver id per result id and race."""
     cols = PROCESSED["results"].columns
     df = renamed.where(F.col("result_id").isNotNull() & F.col("race_id").isNotNull())
-    df = df.repartition("race_id")
+    # Exact copies collapse in a map-side partial aggregate first, so a large
+    # group of copies never reaches one task; then one clustering by race
+    # serves both windows and the latest-drop choice.
+    df = df.distinct().repartition("race_id")
     by_driver = keep_first(
         df,
         ["file_date", "race_id", "driver_id"],
@@ -173,59 +180,89 @@ def clean_results(raw: DataFrame, data_source: str = "", now: Column | None = No
     return _finish(dedupe_results(rename_results(raw)), "results", data_source, now, width)
 
 
-def clean_pit_stops(raw: DataFrame, data_source: str = "", now: Column | None = None,
-                    width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    cols = PROCESSED["pit_stops"].columns
-    df = raw.select(
+def _renamed_pit_stops(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "file_date",
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         "stop", "lap", "time", "duration", "milliseconds",
-    ).repartition("race_id")
-    df = keep_first(
-        df,
-        ["file_date", "race_id", "driver_id", "stop"],
-        [F.col("milliseconds").asc_nulls_last(), F.col("lap").asc_nulls_last()]
-        + _rest(cols, {"race_id", "driver_id", "stop", "milliseconds", "lap"}),
     )
-    return _finish(df, "pit_stops", data_source, now, width)
 
 
-def clean_lap_times(raw: DataFrame, data_source: str = "", now: Column | None = None,
-                    width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    cols = PROCESSED["lap_times"].columns
-    df = raw.select(
+def _renamed_lap_times(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "file_date",
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         "lap", "position", "time", "milliseconds",
-    ).repartition("race_id")
-    df = keep_first(
-        df,
-        ["file_date", "race_id", "driver_id", "lap"],
-        [F.col("milliseconds").asc_nulls_last(), F.col("position").asc_nulls_last()]
-        + _rest(cols, {"race_id", "driver_id", "lap", "milliseconds", "position"}),
     )
-    return _finish(df, "lap_times", data_source, now, width)
 
 
-def clean_qualifying(raw: DataFrame, data_source: str = "", now: Column | None = None,
-                     width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    cols = PROCESSED["qualifying"].columns
-    df = raw.where(F.col("qualifyId").isNotNull() & F.col("raceId").isNotNull()).select(
+def _renamed_qualifying(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("qualifyId").isNotNull() & F.col("raceId").isNotNull()).select(
         "file_date",
         F.col("qualifyId").alias("qualify_id"),
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         F.col("constructorId").alias("constructor_id"),
         "number", "position", "q1", "q2", "q3",
-    ).repartition("race_id")
-    df = keep_first(
-        df,
-        ["file_date", "qualify_id", "race_id"],
-        [F.col("position").asc_nulls_last()] + _rest(cols, {"qualify_id", "race_id", "position"}),
     )
-    return _finish(df, "qualifying", data_source, now, width)
+
+
+# Single-key facts: how a drop's rows are renamed and which row of a key wins
+# within one drop (smallest time, NULL last, then ...; the rest only makes the
+# choice deterministic).
+_SINGLE_KEY = {
+    "pit_stops": (_renamed_pit_stops, ("milliseconds", "lap")),
+    "lap_times": (_renamed_lap_times, ("milliseconds", "position")),
+    "qualifying": (_renamed_qualifying, ("position",)),
+}
+
+
+def _winner_order(table: str) -> list[Column]:
+    keys = set(PROCESSED[table].keys)
+    first = _SINGLE_KEY[table][1]
+    return [F.col(c).asc_nulls_last() for c in first] + _rest(PROCESSED[table].columns, keys | set(first))
+
+
+def _clean_single_key(table: str, raw: DataFrame, data_source: str, now: Column | None,
+                      width: int) -> DataFrame:
+    """Per drop, one row per key.
+
+    No repartition up front: Spark shuffles for the window itself and puts a
+    partial group limit before that shuffle, so exact copies (however many)
+    and losing rows of a key are dropped map-side.
+    """
+    rename, _ = _SINGLE_KEY[table]
+    df = keep_first(rename(raw), ["file_date", *PROCESSED[table].keys], _winner_order(table))
+    return _finish(df, table, data_source, now, width)
+
+
+def current_single_key(table: str, raw: DataFrame, data_source: str = "", now: Column | None = None,
+                       width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The table after every drop in one window: per key, the latest drop's
+    winning row.  Ordering by drop (newest first) and then by the per-drop
+    rule picks exactly that row, and the partial group limit before the
+    shuffle keeps only one candidate per key and map task."""
+    rename, _ = _SINGLE_KEY[table]
+    df = keep_first(rename(raw), list(PROCESSED[table].keys),
+                    [F.col("file_date").desc()] + _winner_order(table))
+    return _finish(df, table, data_source, now, width)
+
+
+def clean_pit_stops(raw: DataFrame, data_source: str = "", now: Column | None = None,
+                    width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    return _clean_single_key("pit_stops", raw, data_source, now, width)
+
+
+def clean_lap_times(raw: DataFrame, data_source: str = "", now: Column | None = None,
+                    width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    return _clean_single_key("lap_times", raw, data_source, now, width)
+
+
+def clean_qualifying(raw: DataFrame, data_source: str = "", now: Column | None = None,
+                     width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    return _clean_single_key("qualifying", raw, data_source, now, width)
 
 
 CLEANERS = {

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans.processed import CLEANERS, DEFAULT_BUCKET_WIDTH, current_facts
+from paddock.plans.processed import CLEANERS, DEFAULT_BUCKET_WIDTH, current_facts, current_single_key
 from paddock.sources.raw import last_drop_rows, read_raw
 
 FACTS = ("results", "pit_stops", "lap_times", "qualifying")
@@ -71,8 +71,10 @@ class DropHistory:
 
     def current(self, dataset: str) -> DataFrame:
         """The processed table after the last drop."""
-        if dataset in FACTS:
+        if dataset == "results":
             return current_facts(self.cleaned(dataset), dataset)
+        if dataset in FACTS:
+            return current_single_key(dataset, self.raw(dataset), self.data_source, self.now, self.width)
         return last_drop_rows(self.cleaned(dataset))
 
     # Shortcuts used by many reports -----------------------------------------

@@ -25,15 +25,26 @@ def exchanges(df) -> int:
     return plan_text(df).count("Exchange hashpartitioning")
 
 
-def test_results_cleaning_costs_one_shuffle(spark, small):
-    current = DropHistory(spark, small).results
-    assert exchanges(current) == 1
+def test_results_cleaning_collapses_copies_then_clusters_once(spark, small):
+    # map-side distinct, then one clustering by race for both dedupe windows
+    # and the latest-drop choice
+    text = plan_text(DropHistory(spark, small).results)
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "partial_" in text or "HashAggregate" in text
+
+
+def test_lap_cleaning_limits_groups_before_the_shuffle(spark, small):
+    text = plan_text(DropHistory(spark, small).current("lap_times"))
+    assert text.count("Exchange hashpartitioning") == 1
+    below = text.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in below
 
 
 def test_lap_analytics_reuse_the_race_clustering(spark, small):
-    # dedupe, latest drop per key, per-driver and per-lap windows: one shuffle
-    assert exchanges(laps.gap_to_leader_by_lap(spark, small)) == 1
-    assert exchanges(laps.fastest_laps(spark, small)) == 1
+    # current laps (one shuffle), then per-driver and per-lap windows share
+    # one clustering by race
+    assert exchanges(laps.gap_to_leader_by_lap(spark, small)) == 2
+    assert exchanges(laps.fastest_laps(spark, small)) == 2
 
 
 def test_reports_stay_in_the_jvm(spark, small):
