@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions.columns import full_name
+from paddock.operators.runs import runs
 from paddock.plans.processed import LAST_SNAPSHOTS_SQL, RESULTS_CLEANING_SQL
 from paddock.plans.state import DropHistory
 from paddock.sources.raw import last_drop_rows, read_raw
@@ -148,25 +149,27 @@ def constructor_championship_progression(spark: SparkSession, raw_dir: str) -> D
     return progression(DropHistory(spark, raw_dir), "constructor_id")
 
 
+def _chunked_by_year(df: DataFrame) -> DataFrame:
+    """Adds the calendar year of the race as the coarse chunk of a career."""
+    return df.withColumn("__year", F.coalesce(F.year("race_date"), F.lit(0)))
+
+
 def win_streaks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Runs of two or more consecutive wins per driver (gaps and islands)."""
+    """Runs of two or more consecutive wins per driver.
+
+    Runs are found per driver and year, then stitched across years, so a
+    long career never sits whole in one task.
+    """
     h = DropHistory(spark, raw_dir)
     starts = _results(h).groupBy("driver_id", "race_id", "race_date").agg(
         F.max(F.when(F.col("position") == 1, 1).otherwise(0)).alias("won")
     )
-    w = Window.partitionBy("driver_id").orderBy("race_date", "race_id")
-    seq = starts.withColumn("__n", F.row_number().over(w))
-    wins = seq.where(F.col("won") == 1)
-    ww = Window.partitionBy("driver_id").orderBy("__n")
-    wins = wins.withColumn("__island", F.col("__n") - F.row_number().over(ww))
-    streaks = wins.groupBy("driver_id", "__island").agg(
-        F.count(F.lit(1)).alias("wins"),
-        F.min_by("race_id", "__n").alias("first_race_id"),
-        F.max_by("race_id", "__n").alias("last_race_id"),
-        F.min_by("race_date", "__n").alias("start_date"),
-        F.max_by("race_date", "__n").alias("end_date"),
+    found = runs(_chunked_by_year(starts), "driver_id", "__year", ["__year", "race_date", "race_id"], "won")
+    return found.where((F.col("won") == 1) & (F.col("length") >= 2)).select(
+        "driver_id", F.col("length").alias("wins"),
+        F.col("first.race_id").alias("first_race_id"), F.col("last.race_id").alias("last_race_id"),
+        F.col("first.race_date").alias("start_date"), F.col("last.race_date").alias("end_date"),
     )
-    return streaks.where(F.col("wins") >= 2).drop("__island")
 
 
 def teammate_head_to_head(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -192,26 +195,16 @@ def teammate_head_to_head(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def driver_team_stints(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Continuous stints of a driver with one team."""
+    """Continuous stints of a driver with one team (runs per year, stitched)."""
     h = DropHistory(spark, raw_dir)
-    res = _results(h)
-    w = Window.partitionBy("driver_id").orderBy("race_date", "race_id", "result_id")
-    changed = F.when(
-        F.lag("constructor_id").over(w).eqNullSafe(F.col("constructor_id"))
-        & F.lag("driver_id").over(w).isNotNull(), 0
-    ).otherwise(1)
-    flagged = res.withColumn("__new", changed).withColumn("__n", F.row_number().over(w))
-    runs = flagged.withColumn(
-        "__stint", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    res = _chunked_by_year(_results(h))
+    found = runs(res, "driver_id", "__year", ["__year", "race_date", "race_id", "result_id"], "constructor_id")
+    return found.select(
+        "driver_id", "constructor_id",
+        F.col("first.race_id").alias("first_race_id"), F.col("last.race_id").alias("last_race_id"),
+        F.col("first.race_date").alias("first_date"), F.col("last.race_date").alias("last_date"),
+        F.col("length").alias("races"),
     )
-    return runs.groupBy("driver_id", "__stint").agg(
-        F.first("constructor_id").alias("constructor_id"),
-        F.min_by("race_id", "__n").alias("first_race_id"),
-        F.max_by("race_id", "__n").alias("last_race_id"),
-        F.min_by("race_date", "__n").alias("first_date"),
-        F.max_by("race_date", "__n").alias("last_date"),
-        F.count(F.lit(1)).alias("races"),
-    ).drop("__stint")
 
 
 def circuit_kings(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -131,3 +131,29 @@ def test_lower_median_matches_sorting(spark):
         vals = sorted(v for k, v in rows if k == g and v is not None)
         want[g] = vals[(len(vals) + 1) // 2 - 1]
     assert got == want
+
+
+def test_runs_match_a_sequential_scan(spark):
+    import random
+
+    from paddock.operators.runs import runs
+
+    rng = random.Random(11)
+    rows = []
+    for entity in range(6):
+        for i in range(rng.choice([1, 5, 40, 200])):
+            chunk = i // rng.choice([3, 7, 50])
+            rows.append((entity, chunk, i, rng.choice([None, 1, 1, 1, 2, 3])))
+    df = spark.createDataFrame(rows, "e INT, c INT, i INT, v INT")
+    got = sorted(
+        (r.e, r.first.i, r.last.i, r.v, r.length) for r in runs(df, "e", "c", ["c", "i"], "v").collect()
+    )
+    want = []
+    for e in sorted({r[0] for r in rows}):
+        seq = sorted((r for r in rows if r[0] == e), key=lambda r: (r[1], r[2]))
+        start = 0
+        for k in range(1, len(seq) + 1):
+            if k == len(seq) or seq[k][3] != seq[start][3]:
+                want.append((e, seq[start][2], seq[k - 1][2], seq[start][3], k - start))
+                start = k
+    assert got == sorted(want)

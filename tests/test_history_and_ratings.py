@@ -131,3 +131,35 @@ def test_elo_changes_are_zero_sum_and_chain(spark, small):
     # Within a season a driver's next race starts from the previous race's rating.
     for (_, _), g in rows.sort_values(["race_date", "race_id"]).groupby(["driver_id", "race_year"]):
         assert np.allclose(g.rating_before.to_numpy()[1:], g.rating_after.to_numpy()[:-1])
+
+
+def test_streaks_and_stints_match_brute_force(spark, small):
+    from paddock.plans.analytics import driver_team_stints, win_streaks
+
+    res = DropHistory(spark, small).results_with_races().toPandas()
+    res = res.sort_values(["driver_id", "race_date", "race_id", "result_id"])
+    want_stints, want_streaks = [], []
+    for drv, g in res.groupby("driver_id"):
+        teams = list(g.constructor_id)
+        races = list(g.race_id)
+        start = 0
+        for k in range(1, len(teams) + 1):
+            if k == len(teams) or not (teams[k] == teams[start] or (pd.isna(teams[k]) and pd.isna(teams[start]))):
+                want_stints.append((drv, races[start], races[k - 1], k - start))
+                start = k
+        per_race = g.groupby(["race_date", "race_id"], sort=True).position.apply(lambda p: (p == 1).any())
+        won = list(per_race.values)
+        ids = [rid for _, rid in per_race.index]
+        run = 0
+        for k, w in enumerate(won + [False]):
+            if w:
+                run += 1
+            else:
+                if run >= 2:
+                    want_streaks.append((drv, ids[k - run], ids[k - 1], run))
+                run = 0
+    got = sorted((r.driver_id, r.first_race_id, r.last_race_id, r.races)
+                 for r in driver_team_stints(spark, small).collect())
+    assert got == sorted(want_stints)
+    got = sorted((r.driver_id, r.first_race_id, r.last_race_id, r.wins) for r in win_streaks(spark, small).collect())
+    assert got == sorted(want_streaks)
