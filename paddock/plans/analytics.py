@@ -418,3 +418,39 @@ SELECT r.driver_id, ra.race_year, CAST(count(*) AS BIGINT) AS races,
 FROM current_results r JOIN last_races ra ON ra.race_id = r.race_id
 WHERE r.position IS NOT NULL AND r.grid >= 1
 GROUP BY r.driver_id, ra.race_year"""
+
+NATIONALITY_SUCCESS_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAST_SNAPSHOTS_SQL}
+SELECT CAST(floor(ra.race_year / 10) * 10 AS INTEGER) AS decade, d.nationality,
+       CAST(count(*) AS BIGINT) AS starts,
+       CAST(count(*) FILTER (WHERE r.position = 1) AS BIGINT) AS wins,
+       CAST(count(*) FILTER (WHERE r.position BETWEEN 1 AND 3) AS BIGINT) AS podiums,
+       CAST(count(DISTINCT CASE WHEN r.position = 1 THEN r.driver_id END) AS BIGINT) AS winners
+FROM current_results r JOIN last_races ra ON ra.race_id = r.race_id
+JOIN last_drivers d ON d.driver_id = r.driver_id
+GROUP BY 1, 2"""
+
+SEASON_POINTS_ROLLUP_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAST_SNAPSHOTS_SQL}
+SELECT CAST(3 - (grouping(ra.race_year) + grouping(c.name) + grouping(d.nationality)) AS INTEGER) AS level,
+       ra.race_year, c.name AS team, d.nationality,
+       CAST(sum(r.points) AS DOUBLE) AS points, CAST(count(*) AS BIGINT) AS results
+FROM current_results r JOIN last_races ra ON ra.race_id = r.race_id
+JOIN last_drivers d ON d.driver_id = r.driver_id
+JOIN last_constructors c ON c.constructor_id = r.constructor_id
+GROUP BY ROLLUP (ra.race_year, c.name, d.nationality)"""
+
+CIRCUIT_KINGS_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAST_SNAPSHOTS_SQL},
+wins AS (
+  SELECT ra.circuit_id, r.driver_id, CAST(count(*) AS BIGINT) AS wins
+  FROM current_results r JOIN last_races ra ON ra.race_id = r.race_id
+  WHERE r.position = 1 GROUP BY ra.circuit_id, r.driver_id
+)
+SELECT w.circuit_id, ci.name AS circuit_name, w.driver_id, w.wins
+FROM wins w LEFT JOIN last_circuits ci ON ci.circuit_id = w.circuit_id
+QUALIFY w.wins = max(w.wins) OVER (PARTITION BY w.circuit_id)"""
+
+NAMESAKE_DRIVERS_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAST_SNAPSHOTS_SQL}
+SELECT name, CAST(count(DISTINCT driver_id) AS BIGINT) AS drivers,
+       list_sort(list(DISTINCT driver_id)) AS driver_ids,
+       list_sort(list(DISTINCT nationality) FILTER (WHERE nationality IS NOT NULL)) AS nationalities
+FROM last_drivers WHERE name IS NOT NULL
+GROUP BY name HAVING count(DISTINCT driver_id) >= 2"""

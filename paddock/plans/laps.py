@@ -202,3 +202,56 @@ stops AS (
 SELECT circuit_id, race_year, CAST(count(*) AS BIGINT) AS stops, avg(milliseconds) AS mean_ms,
        CAST(quantile_disc(milliseconds, 0.5) AS INTEGER) AS median_ms, max(milliseconds) AS max_ms
 FROM stops GROUP BY circuit_id, race_year"""
+
+LAP_POSITION_CHANGES_SQL = f"""WITH {LAP_TIMES_CLEANING_SQL},
+steps AS (
+  SELECT race_id, driver_id,
+         CASE WHEN lag(lap) OVER w = lap - 1 AND lag(position) OVER w IS NOT NULL AND position IS NOT NULL
+              THEN lag(position) OVER w - position END AS delta
+  FROM current_lap_times WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY lap)
+)
+SELECT race_id, driver_id, CAST(count(delta) AS BIGINT) AS compared,
+       CAST(coalesce(sum(greatest(delta, 0)), 0) AS BIGINT) AS gained,
+       CAST(coalesce(sum(greatest(-delta, 0)), 0) AS BIGINT) AS lost
+FROM steps GROUP BY race_id, driver_id"""
+
+GAP_TO_LEADER_SQL = f"""WITH {LAP_TIMES_CLEANING_SQL},
+running AS (
+  SELECT race_id, driver_id, lap,
+         sum(milliseconds) OVER w AS cum_ms, row_number() OVER w AS n, count(milliseconds) OVER w AS timed
+  FROM current_lap_times
+  WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+defined AS (SELECT * FROM running WHERE lap = n AND timed = lap)
+SELECT race_id, driver_id, lap, CAST(cum_ms AS BIGINT) AS cum_ms,
+       CAST(cum_ms - min(cum_ms) OVER (PARTITION BY race_id, lap) AS BIGINT) AS gap_ms
+FROM defined"""
+
+QUALIFYING_GAP_TO_POLE_SQL = """
+WITH q AS (
+  SELECT * FROM raw_qualifying WHERE qualifyId IS NOT NULL AND raceId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_date, qualifyId, raceId
+          ORDER BY position NULLS LAST, driverId NULLS LAST, constructorId NULLS LAST, number NULLS LAST,
+                   q1 NULLS LAST, q2 NULLS LAST, q3 NULLS LAST) = 1
+),
+cur AS (
+  SELECT * FROM q QUALIFY row_number() OVER (PARTITION BY qualifyId, raceId ORDER BY file_date DESC) = 1
+),
+parsed AS (
+  SELECT raceId AS race_id, qualifyId AS qualify_id, driverId AS driver_id,
+         least(
+           CASE WHEN regexp_full_match(trim(q1), '[0-9]{1,6}:[0-9]{2}\\.[0-9]{3}')
+                THEN CAST(split_part(trim(q1), ':', 1) AS BIGINT) * 60000
+                     + CAST(replace(split_part(trim(q1), ':', 2), '.', '') AS BIGINT) END,
+           CASE WHEN regexp_full_match(trim(q2), '[0-9]{1,6}:[0-9]{2}\\.[0-9]{3}')
+                THEN CAST(split_part(trim(q2), ':', 1) AS BIGINT) * 60000
+                     + CAST(replace(split_part(trim(q2), ':', 2), '.', '') AS BIGINT) END,
+           CASE WHEN regexp_full_match(trim(q3), '[0-9]{1,6}:[0-9]{2}\\.[0-9]{3}')
+                THEN CAST(split_part(trim(q3), ':', 1) AS BIGINT) * 60000
+                     + CAST(replace(split_part(trim(q3), ':', 2), '.', '') AS BIGINT) END
+         ) AS best_ms
+  FROM cur
+)
+SELECT race_id, qualify_id, driver_id, CAST(best_ms AS INTEGER) AS best_ms,
+       CAST(best_ms - min(best_ms) OVER (PARTITION BY race_id) AS INTEGER) AS gap_ms
+FROM parsed WHERE best_ms IS NOT NULL"""

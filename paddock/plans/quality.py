@@ -293,3 +293,76 @@ SELECT result_id, race_id, driver_id, constructor_id,
        concat_ws(',', CASE WHEN no_race THEN 'race' END, CASE WHEN no_driver THEN 'driver' END,
                  CASE WHEN no_constructor THEN 'constructor' END) AS missing
 FROM flags WHERE no_race OR no_driver OR no_constructor"""
+
+RESULT_CORRECTIONS_SQL = f"""WITH {RESULTS_CLEANING_SQL},
+ordered AS (
+  SELECT file_date, result_id, race_id, position, points,
+         lag(file_date) OVER w AS prev_file_date, lag(position) OVER w AS old_position,
+         lag(points) OVER w AS old_points
+  FROM cleaned_results
+  WINDOW w AS (PARTITION BY result_id, race_id ORDER BY file_date)
+)
+SELECT file_date, result_id, race_id, prev_file_date, old_position, position AS new_position,
+       old_points, points AS new_points
+FROM ordered WHERE prev_file_date IS NOT NULL"""
+
+TEAM_NAME_HISTORY_SQL = """
+WITH ordered AS (
+  SELECT constructorId AS constructor_id, file_date, name AS new_name,
+         lag(name) OVER w AS old_name, row_number() OVER w AS n
+  FROM raw_constructors WINDOW w AS (PARTITION BY constructorId ORDER BY file_date)
+)
+SELECT constructor_id, file_date AS changed_in, old_name, new_name
+FROM ordered WHERE n > 1 AND new_name IS DISTINCT FROM old_name"""
+
+RACES_WITHOUT_RESULTS_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAST_SNAPSHOTS_SQL}
+SELECT race_id, race_year, round, race_date, circuit_id FROM last_races
+WHERE strftime(race_date, '%Y-%m-%d') <= (SELECT max(file_date) FROM raw_races)
+  AND race_id NOT IN (SELECT race_id FROM current_results)"""
+
+LATE_DELIVERIES_SQL = f"""WITH {LAST_SNAPSHOTS_SQL.lstrip().replace('last_races AS', 'last_races AS', 1)},
+drops AS (SELECT DISTINCT file_date FROM raw_results WHERE resultId IS NOT NULL AND raceId IS NOT NULL),
+firsts AS (
+  SELECT resultId AS result_id, raceId AS race_id, min(file_date) AS first_drop
+  FROM raw_results WHERE resultId IS NOT NULL AND raceId IS NOT NULL GROUP BY resultId, raceId
+),
+due AS (
+  SELECT r.race_id, r.race_date,
+         (SELECT min(d.file_date) FROM drops d WHERE d.file_date >= strftime(r.race_date, '%Y-%m-%d')) AS due_drop
+  FROM last_races r
+)
+SELECT f.result_id, f.race_id, d.race_date, d.due_drop, f.first_drop
+FROM firsts f JOIN due d ON d.race_id = f.race_id
+WHERE d.due_drop IS NOT NULL AND f.first_drop > d.due_drop"""
+
+QUARANTINE_SQL = """
+WITH copies AS (
+  SELECT *, count(*) AS copies FROM raw_results GROUP BY ALL
+),
+checked AS (
+  SELECT c.*,
+         min(CASE WHEN resultId IS NOT NULL AND raceId IS NOT NULL THEN resultId END)
+           OVER (PARTITION BY file_date, raceId, driverId) AS lowest,
+         EXISTS (SELECT 1 FROM raw_races r WHERE r.file_date = c.file_date AND r.raceId = c.raceId) AS race_ok,
+         EXISTS (SELECT 1 FROM raw_drivers d WHERE d.file_date = c.file_date AND d.driverId = c.driverId) AS driver_ok,
+         EXISTS (SELECT 1 FROM raw_constructors k
+                 WHERE k.file_date = c.file_date AND k.constructorId = c.constructorId) AS constructor_ok
+  FROM copies c
+),
+reasons AS (
+  SELECT file_date, resultId, raceId, driverId, constructorId,
+         CASE WHEN resultId IS NULL THEN list_transform(range(copies), lambda x: 'null_result_id')
+              WHEN raceId IS NULL THEN list_transform(range(copies), lambda x: 'null_race_id')
+              ELSE list_concat(
+                CASE WHEN resultId > lowest THEN ['duplicate_driver']
+                     WHEN NOT race_ok THEN ['unknown_race']
+                     WHEN NOT driver_ok THEN ['unknown_driver']
+                     WHEN NOT constructor_ok THEN ['unknown_constructor']
+                     ELSE [] END,
+                list_transform(range(copies - 1), lambda x: 'repeat'))
+         END AS rs
+  FROM checked
+)
+SELECT file_date, resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, unnest(rs) AS reason
+FROM reasons"""
