@@ -320,7 +320,7 @@ SELECT race_id, race_year, round, race_date, circuit_id FROM last_races
 WHERE strftime(race_date, '%Y-%m-%d') <= (SELECT max(file_date) FROM raw_races)
   AND race_id NOT IN (SELECT race_id FROM current_results)"""
 
-LATE_DELIVERIES_SQL = f"""WITH {LAST_SNAPSHOTS_SQL.lstrip().replace('last_races AS', 'last_races AS', 1)},
+LATE_DELIVERIES_SQL = f"""WITH {LAST_SNAPSHOTS_SQL},
 drops AS (SELECT DISTINCT file_date FROM raw_results WHERE resultId IS NOT NULL AND raceId IS NOT NULL),
 firsts AS (
   SELECT resultId AS result_id, raceId AS race_id, min(file_date) AS first_drop
