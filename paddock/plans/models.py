@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.state import DropHistory
@@ -38,28 +38,61 @@ def _fit_and_score(train: DataFrame, score: DataFrame, features: list[str]) -> D
                          vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
+def _history_rate(res: DataFrame, key: str, label: str) -> DataFrame:
+    """Per entity and season: the label's rate over all earlier seasons.
+
+    Season totals are accumulated over at most one row per season, so a long
+    career is never windowed row by row in one task.
+    """
+    per_season = res.groupBy(key, "race_year").agg(
+        F.sum(label).alias("__hits"), F.count(F.lit(1)).alias("__n")
+    )
+    w = Window.partitionBy(key).orderBy("race_year").rowsBetween(Window.unboundedPreceding, -1)
+    return per_season.select(
+        key, "race_year", (F.sum("__hits").over(w) / F.sum("__n").over(w)).alias(f"{key}_{label}_rate")
+    )
+
+
 def top_ten_finish_features(h: DropHistory) -> DataFrame:
-    """Per result: grid, qualifying position, previous-season driver and team points."""
-    res = h.results_with_races()
+    """Per result, what is known before the race: grid, qualifying position,
+    field size, the season, previous-season points of driver and team, their
+    top-ten rates over earlier seasons, and the driver's form in the earlier
+    races of the same season."""
+    res = h.results_with_races().withColumn(
+        "label", F.when(F.col("position") <= 10, 1.0).otherwise(0.0)
+    )
     quali = (
         h.current("qualifying").groupBy("race_id", "driver_id")
         .agg(F.min("position").alias("quali_pos"))
     )
-    grid = F.when(F.col("grid") >= 1, F.col("grid")).otherwise(PIT_LANE_GRID).cast("double")
+    field = res.groupBy("race_id").agg(F.count(F.lit(1)).cast("double").alias("field"))
+    grid = F.when(F.col("grid") >= 1, F.col("grid")).otherwise(F.col("field")).cast("double")
+    in_season = Window.partitionBy("driver_id", "race_year").orderBy("race_date", "race_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     feats = (
-        res.join(quali, ["race_id", "driver_id"], "left")
+        res.join(field, "race_id")
+        .join(quali, ["race_id", "driver_id"], "left")
         .join(_season_points(res, "driver_id"), ["driver_id", "race_year"], "left")
         .join(_season_points(res, "constructor_id"), ["constructor_id", "race_year"], "left")
+        .join(_history_rate(res, "driver_id", "label"), ["driver_id", "race_year"], "left")
+        .join(_history_rate(res, "constructor_id", "label"), ["constructor_id", "race_year"], "left")
+        .withColumn("form", F.avg("label").over(in_season))
     )
+    prior = F.lit(0.6)
     return feats.select(
-        "result_id", "race_id", "race_year",
-        F.when(F.col("position") <= 10, 1.0).otherwise(0.0).alias("label"),
+        "result_id", "race_id", "race_year", "label",
         grid.alias("grid_pos"),
         F.log1p(grid).alias("log_grid"),
         F.coalesce(F.col("quali_pos").cast("double"), grid).alias("quali_pos"),
         F.col("quali_pos").isNull().cast("double").alias("no_quali"),
+        F.col("field"),
+        F.col("race_year").cast("double").alias("season"),
         F.coalesce(F.col("prev_driver_id_points"), F.lit(0.0)).alias("prev_driver_points"),
         F.coalesce(F.col("prev_constructor_id_points"), F.lit(0.0)).alias("prev_team_points"),
+        F.coalesce(F.col("driver_id_label_rate"), prior).alias("driver_rate"),
+        F.coalesce(F.col("constructor_id_label_rate"), prior).alias("team_rate"),
+        F.coalesce(F.col("form"), F.col("driver_id_label_rate"), prior).alias("form"),
     )
 
 
@@ -69,7 +102,8 @@ def top_ten_finish_model(spark: SparkSession, raw_dir: str, last_train_season: i
     feats = top_ten_finish_features(DropHistory(spark, raw_dir)).persist()
     train = feats.where(F.col("race_year") <= last_train_season)
     score = feats.where(F.col("race_year").between(first_scored, last_scored))
-    cols = ["grid_pos", "log_grid", "quali_pos", "no_quali", "prev_driver_points", "prev_team_points"]
+    cols = ["grid_pos", "log_grid", "quali_pos", "no_quali", "field", "season", "prev_driver_points",
+            "prev_team_points", "driver_rate", "team_rate", "form"]
     return _fit_and_score(train, score, cols)
 
 
