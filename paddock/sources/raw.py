@@ -174,6 +174,16 @@ def read_delivery(spark: SparkSession, root: str, file_date: str, dataset: str)
     return df.select(F.lit(file_date).alias("file_date"), *d.columns)
 
 
+def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header and types inferred from the data.
+
+    For inspection only: inference costs an extra pass and guesses (a clean
+    ``HH:mm:ss`` column becomes a timestamp on today's date), so the loads
+    always bind the declared schemas instead.
+    """
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
 def scan_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file as untyped text columns ``_c0, _c1, ...``; a header line is data."""
     return spark.read.option("header", False).csv(path)

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, lap_time_ms, race_timestamp, stop_duration_ms
 from paddock.operators.merge import MergeKeyError, require_unique_keys, selective_merge, upsert_rows
-from paddock.sources.raw import read_delivery, register_delivery_tables, scan_csv_untyped
+from paddock.sources.raw import (
+    read_delivery,
+    register_delivery_tables,
+    scan_csv_inferred,
+    scan_csv_untyped,
+)
 
 
 def test_race_timestamp_rejects_malformed_times(spark):
@@ -109,6 +114,8 @@ def test_delivery_formats_read_with_declared_schemas(spark, tmp_path):
     names = register_delivery_tables(spark, str(root), "2021-03-21", "landing_test")
     assert spark.sql("SELECT count(*) FROM landing_test.lap_times").first()[0] == 2
     assert len(names) == 8
+    inferred = scan_csv_inferred(spark, str(drop / "races.csv"))
+    assert dict(inferred.dtypes)["raceId"] == "int" and inferred.first()["name"] == "GP"
     untyped = scan_csv_untyped(spark, str(drop / "circuits.csv")).collect()
     assert untyped[0]["_c0"] == "circuitId" and len(untyped) == 2
 
