@@ -10,6 +10,8 @@ than the last processed one are refused.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,19 @@ from paddock.sources.tables import overwrite_partitions, table_exists, write_ove
 PHASES = ("loads", "presentation")
 
 
+# Independent writes of one phase are submitted from this many driver
+# threads at once; Spark schedules their jobs side by side, which keeps the
+# executors busy while small tables commit.
+PARALLEL_WRITES = 4
+
+
+def run_together(steps: list[Callable[[], None]], workers: int = PARALLEL_WRITES) -> None:
+    """Run independent write steps concurrently; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(step) for step in steps]:
+            f.result()
+
+
 class StaleDropError(ValueError):
     """A drop older than the last processed one was submitted."""
 
@@ -77,15 +92,27 @@ def weekly_refresh(
         done = {r["step"] for r in log.where(F.col("file_date") == file_date).select("step").distinct().collect()}
     if "loads" not in done:
         raw_dims = {d: read_drop(spark, raw_dir, d, file_date) for d in ("races", "drivers", "constructors")}
-        ingestion.quarantine_drop(spark, wh, read_drop(spark, raw_dir, "results", file_date), raw_dims)
-        for dataset in DIMENSIONS + FACTS:
-            ingestion.load_dataset(spark, wh, dataset, read_drop(spark, raw_dir, dataset, file_date),
-                                   data_source, now)
+
+        def load(dataset: str) -> Callable[[], None]:
+            return lambda: ingestion.load_dataset(
+                spark, wh, dataset, read_drop(spark, raw_dir, dataset, file_date), data_source, now
+            )
+
+        # The eight loads and the quarantine write touch different tables.
+        run_together(
+            [lambda: ingestion.quarantine_drop(spark, wh, read_drop(spark, raw_dir, "results", file_date),
+                                               raw_dims)]
+            + [load(d) for d in DIMENSIONS + FACTS]
+        )
         _log_step(spark, wh, file_date, "loads")
     if "presentation" not in done:
-        ingestion.refresh_race_results(spark, wh, file_date, now)
-        ingestion.refresh_standings(spark, wh, file_date)
-        ingestion.refresh_scored(spark, wh, file_date, now)
+        # Standings read race_results, so they follow it; the scored table
+        # depends only on the processed tables.
+        run_together([
+            lambda: (ingestion.refresh_race_results(spark, wh, file_date, now),
+                     ingestion.refresh_standings(spark, wh, file_date)),
+            lambda: ingestion.refresh_scored(spark, wh, file_date, now),
+        ])
         _log_step(spark, wh, file_date, "presentation")
 
 
@@ -153,18 +180,28 @@ def backfill(spark: SparkSession, raw_dir: str, wh: Warehouse, data_source: str
     h = DropHistory(spark, raw_dir, data_source, now, wh.bucket_width)
     # Cleaned results feed four tables; keep them for the length of the backfill.
     cleaned = h.keep("results")
-    for d in DIMENSIONS:
-        p = PROCESSED[d].partition
-        write_overwrite(h.current(d), wh.path(d), [p] if p else [])
-    for f in FACTS:
-        overwrite_partitions(h.current(f), wh.path(f), "race_bucket")
+    # Build every plan on this thread, then submit the independent writes together.
+    dims = [(h.current(d), wh.path(d), [PROCESSED[d].partition] if PROCESSED[d].partition else [])
+            for d in DIMENSIONS]
+    facts = [(h.current(f), wh.path(f)) for f in FACTS]
     rr = race_results_after(h)
-    overwrite_partitions(rr, wh.path("race_results"), "race_bucket")
-    rr_stored = wh.read(spark, "race_results")
-    overwrite_partitions(standings_of_drivers(rr_stored), wh.path("driver_standings"), "race_year")
-    overwrite_partitions(standings_of_teams(rr_stored), wh.path("constructor_standings"), "race_year")
-    overwrite_partitions(scored_after(h), wh.path("calculated_race_results"), "race_bucket")
-    cleaned.unpersist()
+    scored = scored_after(h)
+
+    def race_results_and_standings() -> None:
+        overwrite_partitions(rr, wh.path("race_results"), "race_bucket")
+        rr_stored = wh.read(spark, "race_results")
+        overwrite_partitions(standings_of_drivers(rr_stored), wh.path("driver_standings"), "race_year")
+        overwrite_partitions(standings_of_teams(rr_stored), wh.path("constructor_standings"), "race_year")
+
+    try:
+        run_together(
+            [lambda df=df, path=path, by=by: write_overwrite(df, path, by) for df, path, by in dims]
+            + [lambda df=df, path=path: overwrite_partitions(df, path, "race_bucket") for df, path in facts]
+            + [race_results_and_standings,
+               lambda: overwrite_partitions(scored, wh.path("calculated_race_results"), "race_bucket")]
+        )
+    finally:
+        cleaned.unpersist()
 
 
 BACKFILL_COLUMNS = [
