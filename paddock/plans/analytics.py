@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from paddock.functions.columns import full_name
 from paddock.operators.runs import runs
-from paddock.plans.processed import LAST_SNAPSHOTS_SQL, RESULTS_CLEANING_SQL
+from paddock.plans.processed import LAST_SNAPSHOTS_SQL, QUALIFYING_CLEANING_SQL, RESULTS_CLEANING_SQL
 from paddock.plans.state import DropHistory
 from paddock.sources.raw import last_drop_rows, read_raw
 
@@ -454,3 +454,32 @@ SELECT name, CAST(count(DISTINCT driver_id) AS BIGINT) AS drivers,
        list_sort(list(DISTINCT nationality) FILTER (WHERE nationality IS NOT NULL)) AS nationalities
 FROM last_drivers WHERE name IS NOT NULL
 GROUP BY name HAVING count(DISTINCT driver_id) >= 2"""
+
+POLE_CONVERSION_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAST_SNAPSHOTS_SQL},{QUALIFYING_CLEANING_SQL},
+poles AS (SELECT DISTINCT race_id, driver_id FROM current_qualifying WHERE position = 1),
+wins AS (SELECT DISTINCT race_id, driver_id FROM current_results WHERE position = 1)
+SELECT ra.race_year, p.driver_id, CAST(count(*) AS BIGINT) AS poles, CAST(count(w.race_id) AS BIGINT) AS converted
+FROM poles p JOIN last_races ra ON ra.race_id = p.race_id
+LEFT JOIN wins w ON w.race_id = p.race_id AND w.driver_id = p.driver_id
+GROUP BY ra.race_year, p.driver_id"""
+
+HAT_TRICKS_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAST_SNAPSHOTS_SQL},{QUALIFYING_CLEANING_SQL}
+SELECT DISTINCT q.race_id, q.driver_id, ra.race_year, ra.race_date
+FROM current_qualifying q
+JOIN current_results w ON w.race_id = q.race_id AND w.driver_id = q.driver_id AND w.position = 1
+JOIN current_results f ON f.race_id = q.race_id AND f.driver_id = q.driver_id AND f.rank = 1
+JOIN last_races ra ON ra.race_id = q.race_id
+WHERE q.position = 1"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAST_SNAPSHOTS_SQL},
+entries AS (
+  SELECT ra.race_year, r.race_id, r.constructor_id, r.driver_id, min(r.position_order) AS po
+  FROM current_results r JOIN last_races ra ON ra.race_id = r.race_id
+  WHERE r.constructor_id IS NOT NULL AND r.driver_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT a.race_year, a.constructor_id, a.driver_id, b.driver_id AS teammate_id,
+       CAST(count(*) AS BIGINT) AS races_together, CAST(count(*) FILTER (WHERE a.po < b.po) AS BIGINT) AS ahead
+FROM entries a JOIN entries b
+  ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id <> b.driver_id
+GROUP BY a.race_year, a.constructor_id, a.driver_id, b.driver_id"""

@@ -63,3 +63,10 @@ def heavy_hitter_drivers(spark: SparkSession, raw_dir: str, share: float = 0.01)
         return counts.where(F.lit(False)).withColumn("share", F.lit(0.0))
     shared = counts.withColumn("share", F.col("lap_rows") / F.lit(float(total)))
     return shared.where(F.col("share") >= share).select("driver_id", "lap_rows", "share")
+
+
+# The exact figures the one-pass count gives, stated in SQL (DuckDB dialect), for checking.
+HEAVY_HITTERS_SQL = """
+WITH counts AS (SELECT driverId AS driver_id, CAST(count(*) AS BIGINT) AS lap_rows FROM raw_lap_times GROUP BY driverId)
+SELECT driver_id, lap_rows, lap_rows / (SELECT sum(lap_rows) FROM counts) AS share
+FROM counts WHERE lap_rows / (SELECT sum(lap_rows) FROM counts) >= 0.01"""

@@ -255,3 +255,14 @@ parsed AS (
 SELECT race_id, qualify_id, driver_id, CAST(best_ms AS INTEGER) AS best_ms,
        CAST(best_ms - min(best_ms) OVER (PARTITION BY race_id) AS INTEGER) AS gap_ms
 FROM parsed WHERE best_ms IS NOT NULL"""
+
+RACE_PACE_GAP_SQL = f"""WITH {LAP_TIMES_CLEANING_SQL},
+means AS (
+  SELECT race_id, driver_id, avg(milliseconds) AS mean_ms
+  FROM current_lap_times WHERE lap >= 2 AND milliseconds IS NOT NULL
+  GROUP BY race_id, driver_id HAVING count(*) >= 10
+)
+SELECT race_id, driver_id, mean_ms,
+       100.0 * (mean_ms - min(mean_ms) OVER (PARTITION BY race_id)) / min(mean_ms) OVER (PARTITION BY race_id)
+         AS gap_pct
+FROM means"""

@@ -361,3 +361,18 @@ current_pit_stops AS (
   SELECT * FROM cleaned_pit_stops
   QUALIFY row_number() OVER (PARTITION BY race_id, driver_id, stop ORDER BY file_date DESC) = 1
 )"""
+
+# CTE current_qualifying: qualifying rows after all drops.
+QUALIFYING_CLEANING_SQL = """
+cleaned_qualifying AS (
+  SELECT file_date, qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+         constructorId AS constructor_id, number, position, q1, q2, q3
+  FROM raw_qualifying WHERE qualifyId IS NOT NULL AND raceId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_date, qualifyId, raceId
+          ORDER BY position NULLS LAST, driverId NULLS LAST, constructorId NULLS LAST, number NULLS LAST,
+                   q1 NULLS LAST, q2 NULLS LAST, q3 NULLS LAST) = 1
+),
+current_qualifying AS (
+  SELECT * FROM cleaned_qualifying
+  QUALIFY row_number() OVER (PARTITION BY qualify_id, race_id ORDER BY file_date DESC) = 1
+)"""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import stop_duration_ms
 from paddock.plans.processed import (
+    LAP_TIMES_CLEANING_SQL,
     LAST_SNAPSHOTS_SQL,
+    PIT_STOPS_CLEANING_SQL,
     RESULTS_CLEANING_SQL,
     dedupe_results,
     rename_results,
@@ -366,3 +368,28 @@ reasons AS (
 SELECT file_date, resultId AS result_id, raceId AS race_id, driverId AS driver_id,
        constructorId AS constructor_id, unnest(rs) AS reason
 FROM reasons"""
+
+LAP_RESULTS_CONSISTENCY_SQL = f"""WITH {RESULTS_CLEANING_SQL},{LAP_TIMES_CLEANING_SQL},
+per_driver AS (
+  SELECT race_id, driver_id, CAST(count(DISTINCT lap) AS BIGINT) AS timed_laps, max(lap) AS max_lap
+  FROM current_lap_times GROUP BY race_id, driver_id
+)
+SELECT r.race_id, r.driver_id, r.result_id, r.laps AS result_laps,
+       coalesce(p.timed_laps, 0) AS timed_laps, p.max_lap
+FROM current_results r
+LEFT JOIN per_driver p ON p.race_id = r.race_id AND p.driver_id = r.driver_id
+WHERE r.race_id IN (SELECT race_id FROM current_lap_times)
+  AND (r.laps IS NULL OR coalesce(p.timed_laps, 0) <> r.laps OR p.max_lap IS DISTINCT FROM r.laps)"""
+
+PIT_DURATION_CHECK_SQL = f"""WITH {PIT_STOPS_CLEANING_SQL},
+parsed AS (
+  SELECT race_id, driver_id, stop, duration, milliseconds,
+         CASE WHEN regexp_full_match(duration, '[0-9]{{1,6}}\\.[0-9]{{3}}')
+                THEN CAST(replace(duration, '.', '') AS INTEGER)
+              WHEN regexp_full_match(duration, '[0-9]{{1,6}}:[0-9]{{2}}\\.[0-9]{{3}}')
+                THEN CAST(split_part(duration, ':', 1) AS INTEGER) * 60000
+                     + CAST(replace(split_part(duration, ':', 2), '.', '') AS INTEGER) END AS parsed_ms
+  FROM current_pit_stops
+)
+SELECT race_id, driver_id, stop, duration, parsed_ms, milliseconds FROM parsed
+WHERE parsed_ms IS DISTINCT FROM milliseconds"""
