@@ -366,3 +366,6 @@ TOUCHED_SEASONS_SQL = f"""WITH {RESULTS_CLEANING_SQL},{_WIDE_BY_DROP_SQL.replace
 SELECT race_id, driver_id, race_year, driver_name, team, points, position, file_date
 FROM race_results
 WHERE race_year IN (SELECT race_year FROM race_results WHERE file_date = '2021-04-18')"""
+
+SEASON_DRIVER_STANDINGS_SQL = f"SELECT * FROM ({DRIVER_STANDINGS_SQL}) WHERE race_year = 2020"
+SEASON_CONSTRUCTOR_STANDINGS_SQL = f"SELECT * FROM ({CONSTRUCTOR_STANDINGS_SQL}) WHERE race_year = 2020"
