@@ -133,11 +133,15 @@ def test_elo_changes_are_zero_sum_and_chain(spark, small):
         assert np.allclose(g.rating_before.to_numpy()[1:], g.rating_after.to_numpy()[:-1])
 
 
-def test_streaks_and_stints_match_brute_force(spark, small):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streaks_and_stints_match_brute_force(spark, data_root, scale):
     from paddock.plans.analytics import driver_team_stints, win_streaks
 
+    small = str(data_root / scale)
     res = DropHistory(spark, small).results_with_races().toPandas()
-    res = res.sort_values(["driver_id", "race_date", "race_id", "result_id"])
+    # NULL driver ids form one group and NULL dates sort first, as in Spark.
+    res["driver_id"] = res["driver_id"].fillna(-1).astype("int64")
+    res = res.sort_values(["driver_id", "race_date", "race_id", "result_id"], na_position="first")
     want_stints, want_streaks = [], []
     for drv, g in res.groupby("driver_id"):
         teams = list(g.constructor_id)
@@ -147,7 +151,8 @@ def test_streaks_and_stints_match_brute_force(spark, small):
             if k == len(teams) or not (teams[k] == teams[start] or (pd.isna(teams[k]) and pd.isna(teams[start]))):
                 want_stints.append((drv, races[start], races[k - 1], k - start))
                 start = k
-        per_race = g.groupby(["race_date", "race_id"], sort=True).position.apply(lambda p: (p == 1).any())
+        per_race = g.groupby(["race_date", "race_id"], sort=False, dropna=False).position.apply(
+            lambda p: (p == 1).any())
         won = list(per_race.values)
         ids = [rid for _, rid in per_race.index]
         run = 0
@@ -158,8 +163,12 @@ def test_streaks_and_stints_match_brute_force(spark, small):
                 if run >= 2:
                     want_streaks.append((drv, ids[k - run], ids[k - 1], run))
                 run = 0
-    got = sorted((r.driver_id, r.first_race_id, r.last_race_id, r.races)
+    def key(d):
+        return -1 if d is None else d
+
+    got = sorted((key(r.driver_id), r.first_race_id, r.last_race_id, r.races)
                  for r in driver_team_stints(spark, small).collect())
     assert got == sorted(want_stints)
-    got = sorted((r.driver_id, r.first_race_id, r.last_race_id, r.wins) for r in win_streaks(spark, small).collect())
+    got = sorted((key(r.driver_id), r.first_race_id, r.last_race_id, r.wins)
+                 for r in win_streaks(spark, small).collect())
     assert got == sorted(want_streaks)
