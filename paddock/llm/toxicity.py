@@ -73,17 +73,18 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     start = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel({}, start)
-    lengths = np.array([len(x) for x in [*toxic, *unlabelled]])
-    features, column = np.unique(np.concatenate([*toxic, *unlabelled]), return_inverse=True)
-    row = np.repeat(np.arange(len(lengths)), lengths)
     p, u = len(toxic), len(unlabelled)
+    row = np.repeat(np.arange(p + u, dtype=np.int32), [len(x) for x in [*toxic, *unlabelled]])
+    every = np.concatenate([*toxic, *unlabelled])
+    features = np.unique(every)
+    column = np.searchsorted(features, every).astype(np.int32)
     in_toxic = np.bincount(column[row < p], minlength=len(features)) / p
     in_rest = np.bincount(column[row >= p], minlength=len(features)) / u
     both = (in_toxic * p + in_rest * u) / (p + u)
     signal = (in_toxic - in_rest) / np.sqrt(both * (1 - both) * (1 / p + 1 / u) + 1e-12)
     kept = np.flatnonzero(np.abs(signal) >= LEAST_SIGNAL)
-    place = np.full(len(features), -1)
-    place[kept] = np.arange(len(kept))
+    place = np.full(len(features), -1, np.int32)
+    place[kept] = np.arange(len(kept), dtype=np.int32)
     used = place[column] >= 0
     row, column = row[used], place[column[used]]
 
@@ -120,7 +121,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     def draw(rows: DataFrame, most: int) -> list[np.ndarray]:
         drawn = rows.orderBy(F.xxhash64(F.lit("fit"), id), id).select(id).limit(most)
         texts = docs.join(F.broadcast(drawn.distinct()), id).select(features(F.col(text)).alias("f"))
-        return [np.array(f, np.int64) for f in texts.toArrow().column("f").to_pylist()]
+        return [
+            part for lists in texts.toArrow().column("f").chunks
+            for part in np.split(lists.flatten().to_numpy().astype(np.uint32), np.cumsum(np.diff(lists.offsets.to_numpy()))[:-1])
+            if len(lists)
+        ]
 
     toxic = labels.where("toxic = 1").select(id).distinct()
     share = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
