@@ -77,7 +77,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id",
                     continue
                 ids = batch.column("id").to_numpy()
                 rows, values = postings(batch.column("vector"))
-                top = max((int(np.abs(v).max(initial=0)) for v in values), default=0)
+                top = max((int(np.abs(v.astype(float)).max(initial=0)) for v in values), default=0)
                 # Whole numbers of any size where a sum could leave 64 bits.
                 exact = object if highest * top * max(len(rows), 1) >= 2**62 else np.int64
                 for q, (query, vector) in enumerate(block):
