@@ -114,7 +114,8 @@ def train_pair_models(docs: DataFrame, target: DataFrame, id: str = "doc_id", te
                 "in_all": np.append(np.bincount(place, minlength=len(key)), begun[0]).astype(np.int64),
             })
 
-    wanted = target.select(F.col(id).alias("wanted_id")).distinct()
+    # The target's ids grow with the corpus, so they are never sent to every task.
+    wanted = target.select(F.col(id).alias("wanted_id")).distinct().hint("merge")
     flagged = docs.join(wanted, F.col(id) == F.col("wanted_id"), "left").select(
         F.col(text).alias("text"), F.col("wanted_id").isNotNull().alias("wanted")
     )
