@@ -53,32 +53,27 @@ def position_score(position: Column, cutoff: int = 10) -> Column:
     return (F.lit(cutoff + 1) - position).cast("int")
 
 
+def _clock_ms(text: Column, pattern: str, with_minutes: bool) -> Column:
+    """Milliseconds of a time whose groups are minutes (if any), seconds and thousandths."""
+    parts = [F.regexp_extract(text, pattern, i + 1).try_cast("int").cast("bigint") for i in range(2 + with_minutes)]
+    minutes = parts[0] * 60000 if with_minutes else F.lit(0)
+    return F.when(text.rlike(pattern), (minutes + parts[-2] * 1000 + parts[-1]).try_cast("int"))
+
+
 def lap_time_ms(text: Column) -> Column:
-    """Milliseconds of an ``M:SS.mmm`` lap time after trimming spaces; NULL otherwise."""
-    t = F.trim(text)
-    pattern = r"^([0-9]{1,6}):([0-9]{2})\.([0-9]{3})$"
-    ok = t.rlike(pattern)
-    minutes = F.regexp_extract(t, pattern, 1).try_cast("bigint")
-    seconds = F.regexp_extract(t, pattern, 2).try_cast("bigint")
-    millis = F.regexp_extract(t, pattern, 3).try_cast("bigint")
-    value = minutes * 60000 + seconds * 1000 + millis
-    return F.when(ok, value.cast("int"))
+    """Milliseconds of an ``M:SS.mmm`` lap time after trimming spaces.
+
+    NULL for other text and for times that do not fit an INT.
+    """
+    return _clock_ms(F.trim(text), r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z", True)
 
 
 def stop_duration_ms(text: Column) -> Column:
-    """Milliseconds of a pit-stop duration: ``S.mmm`` or ``M:SS.mmm``; NULL otherwise."""
-    seconds_only = r"^([0-9]{1,6})\.([0-9]{3})$"
-    with_minutes = r"^([0-9]{1,6}):([0-9]{2})\.([0-9]{3})$"
-    short = (
-        F.regexp_extract(text, seconds_only, 1).try_cast("bigint") * 1000
-        + F.regexp_extract(text, seconds_only, 2).try_cast("bigint")
-    )
-    long = (
-        F.regexp_extract(text, with_minutes, 1).try_cast("bigint") * 60000
-        + F.regexp_extract(text, with_minutes, 2).try_cast("bigint") * 1000
-        + F.regexp_extract(text, with_minutes, 3).try_cast("bigint")
-    )
-    return (
-        F.when(text.rlike(seconds_only), short.cast("int"))
-        .when(text.rlike(with_minutes), long.cast("int"))
+    """Milliseconds of a pit-stop duration: ``S.mmm`` or ``M:SS.mmm``.
+
+    NULL for other text and for durations that do not fit an INT.
+    """
+    return F.coalesce(
+        _clock_ms(text, r"^([0-9]+)\.([0-9]{3})\z", False),
+        _clock_ms(text, r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z", True),
     )

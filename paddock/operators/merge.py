@@ -81,3 +81,10 @@ def selective_merge(
         else:
             out.append(F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     return joined.select(*out)
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys of equal names where NULL equals NULL; the left side's keys are kept."""
+    renamed = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"__right_{k}")) for k in keys]
+    return left.join(renamed, same, how).drop(*(f"__right_{k}" for k in keys))

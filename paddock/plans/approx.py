@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.merge import join_with_nulls
 from paddock.plans.state import DropHistory
 from paddock.sources.raw import read_raw
 
@@ -28,7 +29,7 @@ def approx_distinct_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
     timed = h.current("lap_times").join(races, "race_id", "inner").groupBy("race_year").agg(
         F.approx_count_distinct("driver_id", DISTINCT_RSD).alias("timed_drivers")
     )
-    return res.join(timed, "race_year", "left").select(
+    return join_with_nulls(res, timed, ["race_year"], "left").select(
         "race_year", "result_drivers", F.coalesce("timed_drivers", F.lit(0).cast("bigint")).alias("timed_drivers")
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms
+from paddock.operators.merge import join_with_nulls
 from paddock.plans.processed import LAP_TIMES_CLEANING_SQL, PIT_STOPS_CLEANING_SQL
 from paddock.plans.state import DropHistory
 
@@ -137,7 +138,7 @@ def lower_median(df: DataFrame, keys: list[str], value: str, bin_width: int = 10
     target = cum.where(
         (F.col("__upto") >= F.ceil(F.col("__n") / 2)) & (F.col("__upto") - F.col("__c") < F.ceil(F.col("__n") / 2))
     ).select(*keys, "__bin", (F.ceil(F.col("__n") / 2) - (F.col("__upto") - F.col("__c"))).alias("__k"))
-    inside = binned.join(target, [*keys, "__bin"], "inner")
+    inside = join_with_nulls(binned, target, [*keys, "__bin"])
     ranked = inside.withColumn(
         "__r", F.row_number().over(Window.partitionBy(*keys, "__bin").orderBy(value))
     )
@@ -156,7 +157,7 @@ def pit_stop_times_by_circuit(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.max("milliseconds").alias("max_ms"),
     )
     median = lower_median(stops, g, "milliseconds").withColumnRenamed("median", "median_ms")
-    return stats.join(median, g, "inner").select(*g, "stops", "mean_ms", "median_ms", "max_ms")
+    return join_with_nulls(stats, median, g).select(*g, "stops", "mean_ms", "median_ms", "max_ms")
 
 
 def qualifying_gap_to_pole(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score, race_bucket
 from paddock.operators.dedupe import keep_first, latest_per_key
+from paddock.operators.merge import join_with_nulls
 from paddock.plans.processed import DEFAULT_BUCKET_WIDTH, LAST_SNAPSHOTS_SQL, RESULTS_CLEANING_SQL
 from paddock.plans.state import DropHistory
 
@@ -130,7 +131,7 @@ def touched_rows(race_results: DataFrame, file_date: str) -> DataFrame:
     semi join (small right side), not collected to the driver.
     """
     seasons = race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-    return race_results.join(seasons, "race_year", "left_semi")
+    return join_with_nulls(race_results, seasons, ["race_year"], "left_semi")
 
 
 def scored_rows(

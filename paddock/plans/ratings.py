@@ -30,9 +30,8 @@ def race_entries(results: DataFrame) -> DataFrame:
     )
 
 
-def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1e-9,
-                    max_iter: int = 1000, check_every: int = 10,
-                    broadcast_limit: int = 4_000_000) -> DataFrame:
+def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1e-6,
+                    max_iter: int = 1000, check_every: int = 10) -> DataFrame:
     """Stationary PageRank of the finishing-order graph.
 
     Edges run from each driver to every driver placed strictly ahead in the
@@ -44,10 +43,8 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
     matrix), so the iteration needs no global sum per step: ``y`` is
     iterated lazily, written to the shared folder every ``check_every``
     steps (which also cuts the plan), and normalised once at the end.  Stops when the
-    normalised scores move less than ``tol`` (L1) between checkpoints.
-    The per-driver vector is broadcast to the race-clustered entries only
-    while the driver count is under ``broadcast_limit``; beyond that the
-    join shuffles.
+    normalised scores each move by less than the share ``tol`` between
+    checkpoints, and raises if they still move after ``max_iter`` steps.
     """
     spark = entries.sparkSession
     work = fresh_dir(spark, "pagerank")
@@ -63,9 +60,8 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "driver_id BIGINT, score DOUBLE")
-    small = n <= broadcast_limit
     edges = materialize(
-        counted.join(F.broadcast(nodes) if small else nodes, "driver_id")
+        counted.join(nodes, "driver_id")
         .select("race_id", "driver_id", "pos", "out_w"),
         f"{work}/edges",
     ).repartition("race_id").persist()
@@ -73,7 +69,7 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
     prev = None
     for i in range(max_iter):
         vec = y.select("driver_id", "y")
-        joined = edges.join(F.broadcast(vec) if small else vec, "driver_id")
+        joined = edges.join(vec, "driver_id")
         share = F.when(F.col("out_w") > 0, F.col("y") / F.col("out_w")).otherwise(0.0)
         inflow = F.sum(share).over(per_race.rangeBetween(1, Window.unboundedFollowing))
         y = (
@@ -87,6 +83,8 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
             if prev is not None and _normalised_change(y, prev) < tol:
                 break
             prev = y
+    else:
+        raise RuntimeError(f"scores still move after {max_iter} steps")
     y = materialize(y, f"{work}/y-final")
     edges.unpersist()
     total = y.agg(F.sum("y")).first()[0]
@@ -94,11 +92,11 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
 
 
 def _normalised_change(y: DataFrame, prev: DataFrame) -> float:
-    """L1 distance between two score vectors after scaling each to sum 1."""
+    """Largest relative change of a score after scaling each vector to sum 1."""
     both = y.select("driver_id", "y").join(prev.select("driver_id", F.col("y").alias("p")), "driver_id")
     sums = both.agg(F.sum("y").alias("Y"), F.sum("p").alias("P")).first()
     return both.agg(
-        F.sum(F.abs(F.col("y") / F.lit(sums["Y"]) - F.col("p") / F.lit(sums["P"])))
+        F.max(F.abs(F.col("y") / F.lit(sums["Y"]) * F.lit(sums["P"]) / F.col("p") - 1))
     ).first()[0]
 
 

@@ -61,6 +61,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+# Folder name that Spark gives to the partition of NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def clear_partitions(
     spark: SparkSession, path: str, partition_col: str, values: Sequence, schema: T.StructType
 ) -> None:
@@ -73,7 +77,8 @@ def clear_partitions(
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
     empty = spark.createDataFrame([], data_schema)
     for v in values:
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={v}")
+        folder = NULL_PARTITION if v is None else v
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

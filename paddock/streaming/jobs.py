@@ -1,8 +1,9 @@
 """Streaming loads: results upserts, live standings and the live lap leader.
 
-Deliveries land as files in a folder; a file stream picks them up one file
-per micro-batch (``maxFilesPerTrigger``) with progress kept in a checkpoint,
-so a stopped query resumes after the last committed batch.  Sinks are keyed
+Deliveries land as files in a folder.  Each start of a stream takes all files
+that are new since the last one as one batch, so a drop may have any number of
+files, as long as all of them have landed before the stream starts.  Progress is
+kept in a checkpoint, so a stopped query resumes after the last committed batch.  Sinks are keyed
 upserts written from ``foreachBatch``.  A replayed batch is harmless: a
 stored row is only replaced by a row from the same or a later drop, so
 applying a batch twice, or two batches out of order, ends in the same
@@ -20,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.functions.columns import race_bucket
 from paddock.operators.dedupe import latest_per_key
+from paddock.operators.merge import join_with_nulls
 from paddock.plans.processed import (
     DEFAULT_BUCKET_WIDTH,
     clean_results,
@@ -41,7 +43,7 @@ RESULT_KEYS = ["result_id", "race_id"]
 def raw_stream(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
     """A file stream of raw rows (``file_date`` plus the delivered columns)."""
     schema = f"file_date STRING, {DELIVERIES[dataset].schema}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    return spark.readStream.schema(schema).parquet(landing)
 
 
 def merge_latest(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -110,14 +112,18 @@ def standings_batch(spark: SparkSession, raw_batch: DataFrame, state: str, stand
     )
     _upsert_latest(spark, cleaned, state, RESULT_KEYS)
     cleaned.unpersist()
-    current = read_table(spark, state).join(seasons, "race_id", "inner").join(touched, "race_year", "left_semi")
+    current = join_with_nulls(
+        read_table(spark, state).join(seasons, "race_id", "inner"), touched, ["race_year"], "left_semi"
+    )
     table = current.groupBy("race_year", "driver_id").agg(
         F.count(F.lit(1)).alias("starts"),
         F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     ).checkpoint(eager=True)
     overwrite_partitions(table, standings, "race_year")
-    emptied = [r[0] for r in touched.join(table.select("race_year").distinct(), "race_year", "left_anti").collect()]
+    emptied = [
+        r[0] for r in join_with_nulls(touched, table.select("race_year").distinct(), ["race_year"], "left_anti").collect()
+    ]
     if emptied and table_exists(spark, standings):
         clear_partitions(spark, standings, "race_year", emptied, table.schema)
 
