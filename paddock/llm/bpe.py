@@ -260,7 +260,9 @@ def encode_texts(docs: DataFrame, encoder: BytePairEncoder, text: str = "text",
             pa.array(offsets, pa.int32()), pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, values])
         )
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    # Marked so that Spark keeps the ids as a column: otherwise every later function that reads them,
+    # such as decoding, would encode the texts again.
+    return docs.withColumn(ids, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_ids(docs: DataFrame, encoder: BytePairEncoder, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
