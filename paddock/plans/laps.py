@@ -145,6 +145,48 @@ def lower_median(df: DataFrame, keys: list[str], value: str, bin_width: int = 10
     return ranked.where(F.col("__r") == F.col("__k")).select(*keys, F.col(value).alias("median"))
 
 
+def race_stints(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every driver's race split at the pit stops, with the pace and its fade in each stint.
+
+    Covers races with any pit stop.  Pace leaves out lap 1, laps with a stop and
+    the lap after each; its fade is the least-squares line of lap time over lap,
+    read at the first and the last lap it covers.
+    """
+    history = DropHistory(spark, raw_dir)
+    stops = history.current("pit_stops")
+    stop_laps = stops.groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("stops"))
+    laps = join_with_nulls(history.current("lap_times"), stops.select("race_id").distinct(), ["race_id"], "left_semi")
+    laps = join_with_nulls(laps, stop_laps, ["race_id", "driver_id"], "left").withColumn(
+        "stops", F.coalesce("stops", F.array().cast("array<int>"))
+    )
+    slowed = (F.col("lap") == 1) | F.array_contains("stops", F.col("lap")) | F.array_contains("stops", F.col("lap") - 1)
+    paced = F.when(~slowed & F.col("milliseconds").isNotNull(), F.col("lap"))
+    stints = laps.select(
+        "race_id", "driver_id", "lap",
+        (F.size(F.filter("stops", lambda stop: stop < F.col("lap"))) + 1).alias("stint"),
+        paced.alias("paced_lap"),
+        F.when(paced.isNotNull(), F.col("milliseconds")).alias("paced_ms"),
+    ).groupBy("race_id", "driver_id", "stint").agg(
+        F.min("lap").alias("first_lap"),
+        F.max("lap").alias("last_lap"),
+        F.count(F.lit(1)).alias("laps"),
+        F.count("paced_ms").alias("paced_laps"),
+        F.avg("paced_ms").alias("mean_ms"),
+        F.min("paced_lap").alias("first_paced"),
+        F.max("paced_lap").alias("last_paced"),
+        F.regr_slope("paced_ms", "paced_lap").alias("slope"),
+        F.regr_intercept("paced_ms", "paced_lap").alias("intercept"),
+    )
+
+    def height(lap: str) -> F.Column:
+        return F.when(F.col("paced_laps") >= 2, F.col("intercept") + F.col("slope") * F.col(lap))
+
+    return stints.select(
+        "race_id", "driver_id", "stint", "first_lap", "last_lap", "laps", "paced_laps", "mean_ms",
+        height("first_paced").alias("start_ms"), height("last_paced").alias("end_ms"),
+    )
+
+
 def pit_stop_times_by_circuit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pit-stop duration per circuit and season: count, mean, exact lower median, max."""
     h = DropHistory(spark, raw_dir)
@@ -267,3 +309,28 @@ SELECT race_id, driver_id, mean_ms,
        100.0 * (mean_ms - min(mean_ms) OVER (PARTITION BY race_id)) / min(mean_ms) OVER (PARTITION BY race_id)
          AS gap_pct
 FROM means"""
+
+RACE_STINTS_SQL = f"""
+WITH {LAP_TIMES_CLEANING_SQL},{PIT_STOPS_CLEANING_SQL},
+stop_laps AS (SELECT DISTINCT race_id, driver_id, lap FROM current_pit_stops WHERE lap IS NOT NULL),
+laps AS (
+  SELECT l.race_id, l.driver_id, l.lap, l.milliseconds,
+         CAST(1 + (SELECT count(*) FROM stop_laps s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id
+                   AND s.lap < l.lap) AS INTEGER) AS stint,
+         l.milliseconds IS NOT NULL AND l.lap <> 1
+         AND NOT EXISTS (SELECT 1 FROM stop_laps s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id
+                         AND s.lap IN (l.lap, l.lap - 1)) AS paced
+  FROM current_lap_times l WHERE l.race_id IN (SELECT race_id FROM current_pit_stops)
+),
+stints AS (
+  SELECT race_id, driver_id, stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps,
+         count(*) FILTER (WHERE paced) AS paced_laps, avg(milliseconds) FILTER (WHERE paced) AS mean_ms,
+         min(lap) FILTER (WHERE paced) AS first_paced, max(lap) FILTER (WHERE paced) AS last_paced,
+         regr_slope(milliseconds, lap) FILTER (WHERE paced) AS slope,
+         avg(lap) FILTER (WHERE paced) AS mean_lap
+  FROM laps GROUP BY race_id, driver_id, stint
+)
+SELECT race_id, driver_id, stint, first_lap, last_lap, laps, paced_laps, mean_ms,
+       CASE WHEN paced_laps >= 2 THEN mean_ms + slope * (first_paced - mean_lap) END AS start_ms,
+       CASE WHEN paced_laps >= 2 THEN mean_ms + slope * (last_paced - mean_lap) END AS end_ms
+FROM stints"""
