@@ -26,7 +26,7 @@ from paddock.plans.processed import AUDIT, CLEANERS, PROCESSED
 from paddock.plans.quality import quarantine_reasons
 from paddock.plans.state import FACTS
 from paddock.plans.warehouse import Warehouse
-from paddock.sources.raw import read_raw
+from paddock.sources.raw import DELIVERIES, read_raw
 from paddock.sources.tables import (
     overwrite_partitions,
     selective_upsert,
@@ -45,7 +45,10 @@ def load_dataset(
     data_source: str,
     now: Column | None = None,
 ) -> None:
-    """Load one drop of one dataset: overwrite a snapshot or upsert an increment."""
+    """Load one drop of one dataset: overwrite a snapshot or upsert an increment.
+
+    A snapshot that the drop does not bring leaves its table as it was.
+    """
     spec = PROCESSED[dataset]
     if dataset in FACTS:
         cleaned = CLEANERS[dataset](raw_drop, data_source, now, wh.bucket_width).persist()
@@ -55,27 +58,43 @@ def load_dataset(
             upsert(spark, cleaned, wh.path(dataset), list(spec.keys), "race_bucket", validate=False)
         finally:
             cleaned.unpersist()
-    else:
+    elif not raw_drop.isEmpty():
         cleaned = CLEANERS[dataset](raw_drop, data_source, now)
         write_overwrite(cleaned, wh.path(dataset), [spec.partition] if spec.partition else [])
 
 
-def quarantine_drop(spark: SparkSession, wh: Warehouse, raw_results: DataFrame,
-                    raw_dims: dict[str, DataFrame]) -> None:
+def stored_rows(spark: SparkSession, wh: Warehouse, dataset: str) -> DataFrame:
+    """A processed table; it has no rows while no drop has brought any."""
+    if wh.exists(spark, dataset):
+        return wh.read(spark, dataset)
+    delivered = spark.createDataFrame([], f"file_date STRING, {DELIVERIES[dataset].schema}")
+    return CLEANERS[dataset](delivered)
+
+
+def quarantine_drop(spark: SparkSession, wh: Warehouse, file_date: str, raw: dict[str, DataFrame]) -> None:
     """Write the raw result rows a drop must set aside, with their reasons, to a
-    side table partitioned by drop (a re-run replaces its own partition)."""
-    flagged = quarantine_reasons(raw_results, raw_dims["races"], raw_dims["drivers"],
-                                 raw_dims["constructors"])
+    side table partitioned by drop (a re-run replaces its own partition).
+
+    Ids are checked against the drop's snapshots, or the stored ones that it leaves in place.
+    """
+    def known(dataset: str, raw_id: str, stored_id: str) -> DataFrame:
+        if not raw[dataset].isEmpty():
+            return raw[dataset]
+        stored = stored_rows(spark, wh, dataset)
+        return stored.select(F.lit(file_date).alias("file_date"), F.col(stored_id).alias(raw_id))
+
+    flagged = quarantine_reasons(
+        raw["results"], known("races", "raceId", "race_id"), known("drivers", "driverId", "driver_id"),
+        known("constructors", "constructorId", "constructor_id"),
+    )
     overwrite_partitions(flagged, wh.path(QUARANTINE_TABLE), "file_date")
 
 
-def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str,
+def refresh_race_results(spark: SparkSession, wh: Warehouse, results: DataFrame,
                          now: Column | None = None) -> None:
-    """Upsert the drop's widened results into race_results on (race_id, driver_id)."""
-    results = wh.read(spark, "results").where(F.col("file_date") == F.lit(file_date))
+    """Widen the results that a drop wrote and upsert them into race_results on (race_id, driver_id)."""
     wide = widen_results(
-        results, wh.read(spark, "races"), wh.read(spark, "circuits"),
-        wh.read(spark, "drivers"), wh.read(spark, "constructors"),
+        results, *(stored_rows(spark, wh, d) for d in ("races", "circuits", "drivers", "constructors")),
         now, by_drop=False, width=wh.bucket_width,
     ).persist()
     try:
@@ -98,13 +117,12 @@ def refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str) -> Non
         touched.unpersist()
 
 
-def refresh_scored(spark: SparkSession, wh: Warehouse, file_date: str,
+def refresh_scored(spark: SparkSession, wh: Warehouse, results: DataFrame,
                    now: Column | None = None) -> None:
-    """Selective merge of the drop's scored top-ten finishes."""
+    """Selective merge of the scored top-ten finishes among the results that a drop wrote."""
     now = now if now is not None else F.current_timestamp()
-    results = wh.read(spark, "results").where(F.col("file_date") == F.lit(file_date))
-    rows = scored_rows(results, wh.read(spark, "races"), wh.read(spark, "drivers"),
-                       wh.read(spark, "constructors"), by_drop=False, width=wh.bucket_width)
+    rows = scored_rows(results, *(stored_rows(spark, wh, d) for d in ("races", "drivers", "constructors")),
+                       by_drop=False, width=wh.bucket_width)
     rows = rows.drop("file_date").persist()
     try:
         selective_upsert(
@@ -134,4 +152,5 @@ __all__ = [
     "refresh_race_results",
     "refresh_scored",
     "refresh_standings",
+    "stored_rows",
 ]

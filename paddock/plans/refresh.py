@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from paddock.plans import ingestion
 from paddock.plans.presentation import race_results_after, scored_after
 from paddock.plans.presentation import driver_standings as standings_of_drivers
 from paddock.plans.presentation import constructor_standings as standings_of_teams
-from paddock.plans.processed import DEFAULT_BUCKET_WIDTH, PROCESSED
+from paddock.plans.processed import CLEANERS, DEFAULT_BUCKET_WIDTH, PROCESSED
 from paddock.plans.state import DIMENSIONS, FACTS, DropHistory
 from paddock.plans.warehouse import PRESENTATION_TABLES, PROCESSED_TABLES, Warehouse
 from paddock.session import fresh_dir
@@ -28,6 +29,7 @@ from paddock.sources.raw import (
     DELIVERIES,
     drop_dates,
     last_drop_rows,
+    read_delivery,
     read_drop,
     read_raw,
     register_raw_tables,
@@ -77,9 +79,14 @@ def weekly_refresh(
     file_date: str,
     data_source: str = "ergast",
     now: Column | None = None,
+    read: Callable[[SparkSession, str, str, str], DataFrame] = read_drop,
 ) -> None:
     """Take one drop through all eight loads and the four presentation tables.
 
+    ``read`` gives one dataset of the drop: ``read_drop`` from raw tables that
+    hold every drop, ``read_delivery`` from the drop's own CSV and JSON files.
+    A dataset that the drop does not bring leaves its table as it was.
+
     Raises :class:`StaleDropError` for a drop older than the newest drop
     already processed; the newest drop itself may be run again.
     """
@@ -91,28 +98,32 @@ def weekly_refresh(
             raise StaleDropError(f"drop {file_date} is older than the last processed drop {newest}")
         done = {r["step"] for r in log.where(F.col("file_date") == file_date).select("step").distinct().collect()}
     if "loads" not in done:
-        raw_dims = {d: read_drop(spark, raw_dir, d, file_date) for d in ("races", "drivers", "constructors")}
+        raw = {d: read(spark, raw_dir, d, file_date) for d in DIMENSIONS + FACTS}
+        if all(df.isEmpty() for df in raw.values()):
+            raise ValueError(f"drop {file_date} brings no rows")
 
         def load(dataset: str) -> Callable[[], None]:
-            return lambda: ingestion.load_dataset(
-                spark, wh, dataset, read_drop(spark, raw_dir, dataset, file_date), data_source, now
-            )
+            return lambda: ingestion.load_dataset(spark, wh, dataset, raw[dataset], data_source, now)
 
         # The eight loads and the quarantine write touch different tables.
         run_together(
-            [lambda: ingestion.quarantine_drop(spark, wh, read_drop(spark, raw_dir, "results", file_date),
-                                               raw_dims)]
+            [lambda: ingestion.quarantine_drop(spark, wh, file_date, raw)]
             + [load(d) for d in DIMENSIONS + FACTS]
         )
         _log_step(spark, wh, file_date, "loads")
     if "presentation" not in done:
+        # Cleaning the drop again gives the rows it wrote without a scan of all stored results.
+        written = CLEANERS["results"](read(spark, raw_dir, "results", file_date), data_source, now).persist()
         # Standings read race_results, so they follow it; the scored table
         # depends only on the processed tables.
-        run_together([
-            lambda: (ingestion.refresh_race_results(spark, wh, file_date, now),
-                     ingestion.refresh_standings(spark, wh, file_date)),
-            lambda: ingestion.refresh_scored(spark, wh, file_date, now),
-        ])
+        try:
+            run_together([
+                lambda: (ingestion.refresh_race_results(spark, wh, written, now),
+                         ingestion.refresh_standings(spark, wh, file_date)),
+                lambda: ingestion.refresh_scored(spark, wh, written, now),
+            ])
+        finally:
+            written.unpersist()
         _log_step(spark, wh, file_date, "presentation")
 
 
@@ -147,17 +158,65 @@ def weekly_refresh_all(spark: SparkSession, raw_dir: str, data_source: str = "er
     return table_counts(spark, wh)
 
 
-def rebuild_layers(spark: SparkSession, wh_root: str, raw_dir: str, data_source: str = "ergast") -> Warehouse:
-    """Drop both layers from the catalog and replay every drop into a new,
-    empty generation of the warehouse at ``wh_root``.
+# Columns that differ between runs of the same drops, and the storage column.
+RUN_COLUMNS = ("ingestion_date", "created_date", "updated_date", "data_source", "race_bucket")
+
+
+def column_profile(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Rows, filled values and distinct values of every column of the twelve stored tables.
 
-    The previous generation's files are left in place (nothing is deleted);
-    the catalog databases are recreated to point at the new one.
+    Two warehouses that hold the same data have the same profile; floating-point
+    totals are left out because their last digits depend on the order of addition.
+    """
+    parts = []
+    for table in PROCESSED_TABLES + PRESENTATION_TABLES:
+        df = wh.read(spark, table)
+        columns = [c for c in df.columns if c not in (*RUN_COLUMNS, "total_points")]
+        wide = df.agg(F.count(F.lit(1)).alias("row_count"), *(
+            F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"),
+                     F.count_distinct(c).alias("distinct_values")).alias(f"of_{c}") for c in columns
+        ))
+        each = wide.select("row_count", F.explode(F.array(*(f"of_{c}" for c in columns))).alias("of"))
+        parts.append(each.select(F.lit(table).alias("table_name"), "of.column_name", "row_count",
+                                 "of.filled", "of.distinct_values"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_from_files(spark: SparkSession, root: str, file_dates: list[str], data_source: str = "ergast") -> DataFrame:
+    """Take dated CSV and JSON drops through the weekly refresh, oldest first; the tables' column profile."""
+    wh = Warehouse(fresh_dir(spark, "from-files"))
+    for fd in sorted(file_dates):
+        weekly_refresh(spark, wh, root, fd, data_source, read=read_delivery)
+    return column_profile(spark, wh)
+
+
+def stored_sql_tables(spark: SparkSession, raw_dir: str, data_source: str = "ergast") -> DataFrame:
+    """Name the tables of the weekly refresh in SQL and count their rows per drop through those names.
+
+    The names are given after the first drop; the rows of later drops show through them.
+    """
+    wh = Warehouse(fresh_dir(spark, "weekly"))
+    names: list[str] = []
+    for fd in all_drop_dates(spark, raw_dir):
+        weekly_refresh(spark, wh, raw_dir, fd, data_source)
+        if len(names) < len(PROCESSED_TABLES + PRESENTATION_TABLES):
+            names = wh.register(spark)
+    counts = []
+    for name in names:
+        drop = "file_date" if "file_date" in spark.table(name).columns else "CAST(NULL AS STRING)"
+        counts.append(f"SELECT '{name.split('.')[-1]}' AS table_name, {drop} AS file_date, count(*) AS row_count "
+                      f"FROM {name} GROUP BY ALL")
+    return spark.sql(" UNION ALL ".join(counts))
+
+
+def rebuild_layers(spark: SparkSession, wh_root: str, raw_dir: str, data_source: str = "ergast",
+                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Warehouse:
+    """Replay every drop into a new, empty generation of the warehouse at
+    ``wh_root``, then point the SQL names of both layers at it.
+
+    The previous generation's files are left in place (nothing is deleted).
     """
-    gen_root = f"{wh_root.rstrip('/')}/gen-{uuid.uuid4().hex[:12]}"
-    wh = Warehouse(gen_root)
-    spark.sql(f"DROP DATABASE IF EXISTS {wh.processed_db} CASCADE")
-    spark.sql(f"DROP DATABASE IF EXISTS {wh.presentation_db} CASCADE")
+    wh = Warehouse(f"{wh_root.rstrip('/')}/gen-{uuid.uuid4().hex[:12]}", bucket_width)
     for fd in all_drop_dates(spark, raw_dir):
         weekly_refresh(spark, wh, raw_dir, fd, data_source)
     wh.register(spark)

@@ -59,12 +59,25 @@ class Warehouse:
         df = self.read(spark, table)
         return df.drop(*[c for c in STORAGE_ONLY if c in df.columns])
 
-    def register(self, spark: SparkSession) -> None:
-        """Name every existing table in the catalog (two databases, one per layer)."""
-        for db, layer in ((self.processed_db, "processed"), (self.presentation_db, "presentation")):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root.rstrip('/')}/{layer}'")
+    def register(self, spark: SparkSession) -> list[str]:
+        """Name every stored table in SQL (two databases, one per layer); returns the names.
+
+        Each name is a view over the table's folder, so nothing is copied and
+        partitions that later drops add show without being recovered.
+        """
+        names = []
+        for db in (self.processed_db, self.presentation_db):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         for table in PROCESSED_TABLES + PRESENTATION_TABLES:
-            db = self.processed_db if self.layer_of(table) == "processed" else self.presentation_db
-            spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
             if self.exists(spark, table):
-                spark.sql(f"CREATE TABLE {db}.{table} USING parquet LOCATION '{self.path(table)}'")
+                db = self.processed_db if self.layer_of(table) == "processed" else self.presentation_db
+                columns = [
+                    f"CAST(`{c}` AS {_PARTITION_TYPES[c]}) AS `{c}`" if c in _PARTITION_TYPES else f"`{c}`"
+                    for c in self.read(spark, table).columns
+                ]
+                spark.sql(
+                    f"CREATE OR REPLACE VIEW {db}.{table} AS "
+                    f"SELECT {', '.join(columns)} FROM parquet.`{self.path(table)}`"
+                )
+                names.append(f"{db}.{table}")
+        return names

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,25 +153,34 @@ def delivery_path(root: str, file_date: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{file_date}/{DELIVERIES[dataset].file}"
 
 
-def read_delivery(spark: SparkSession, root: str, file_date: str, dataset: str) -> DataFrame:
+# An unquoted empty field is NULL and a quoted one is empty text, so no text can
+# stand for NULL: the marker that Spark needs for it is one that no text holds.
+# Quotes inside a field are doubled; a field may hold line breaks.
+CSV_OPTIONS = {"nullValue": "\u0000", "escape": '"', "multiLine": "true"}
+_FORMATS = {
+    "csv": ("csv", CSV_OPTIONS | {"header": "true"}),
+    "csv_folder": ("csv", CSV_OPTIONS | {"header": "false"}),
+    "json": ("json", {}),
+    "json_multiline": ("json", {"multiLine": "true"}),
+    "json_folder": ("json", {"multiLine": "true"}),
+}
+
+
+def read_delivery(spark: SparkSession, root: str, dataset: str, file_date: str) -> DataFrame:
     """Read one dated delivery in its own format with its declared schema.
 
     CSV binds columns by position and JSON by exact field name; every field
-    is nullable.  The drop date is attached as ``file_date``.
+    is nullable.  The drop date is attached as ``file_date``.  A dataset that
+    the drop does not bring has no rows.
     """
     d = DELIVERIES[dataset]
-    path = delivery_path(root, file_date, dataset)
-    reader = spark.read.schema(d.struct)
-    if d.fmt == "csv":
-        df = reader.option("header", True).option("nullValue", "\\N").csv(path)
-    elif d.fmt == "csv_folder":
-        df = reader.option("header", False).option("nullValue", "\\N").csv(path)
-    elif d.fmt == "json":
-        df = reader.json(path)
-    elif d.fmt in ("json_multiline", "json_folder"):
-        df = reader.option("multiLine", True).json(path)
-    else:
-        raise ValueError(f"unknown delivery format {d.fmt}")
+    fmt, options = _FORMATS[d.fmt]
+    try:
+        df = spark.read.schema(d.struct).options(**options).format(fmt).load(delivery_path(root, file_date, dataset))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], d.struct)
     return df.select(F.lit(file_date).alias("file_date"), *d.columns)
 
 
@@ -189,15 +199,6 @@ def scan_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", False).csv(path)
 
 
-_SQL_FORMATS = {
-    "csv": ("csv", "header 'true', nullValue '\\\\N'"),
-    "csv_folder": ("csv", "header 'false', nullValue '\\\\N'"),
-    "json": ("json", None),
-    "json_multiline": ("json", "multiLine 'true'"),
-    "json_folder": ("json", "multiLine 'true'"),
-}
-
-
 def register_raw_tables(spark: SparkSession, raw_dir: str, database: str = "raw") -> list[str]:
     """Expose the eight raw tables as SQL tables over their files, copying nothing.
 
@@ -222,9 +223,10 @@ def register_delivery_tables(spark: SparkSession, root: str, file_date: str, dat
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     names = []
     for d in DELIVERIES.values():
-        fmt, options = _SQL_FORMATS[d.fmt]
+        fmt, options = _FORMATS[d.fmt]
         name = f"{database}.{d.name}"
-        opts = f" OPTIONS ({options})" if options else ""
+        listed = ", ".join(f"{key} '{value}'" for key, value in options.items())
+        opts = f" OPTIONS ({listed})" if options else ""
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(
             f"CREATE TABLE {name} ({d.schema}) USING {fmt}{opts} "

@@ -99,11 +99,11 @@ def test_delivery_formats_read_with_declared_schemas(spark, tmp_path):
     (drop / "qualifying" / "q1.json").write_text(json.dumps(
         [{"qualifyId": 9, "raceId": 5, "driverId": 1, "constructorId": 1, "number": 4, "position": 1,
           "q1": "", "q2": None, "q3": None}], indent=2))
-    got = {d: read_delivery(spark, str(root), "2021-03-21", d).collect() for d in
+    got = {d: read_delivery(spark, str(root), d, "2021-03-21").collect() for d in
            ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")}
     assert got["circuits"][0]["name"] == "Ring, Nord" and got["circuits"][0]["alt"] is None
     assert got["circuits"][0]["location"] == "Mönch"
-    assert got["races"][0]["time"] is None
+    assert got["races"][0]["time"] == "\\N"
     assert got["constructors"][0]["name"] == 'A "&" B'
     assert got["drivers"][0]["name"]["forename"] == "Åsa" and got["drivers"][0]["dob"] == dt.date(1990, 1, 2)
     assert got["results"][0]["points"] == 12.5

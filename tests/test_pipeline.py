@@ -122,6 +122,37 @@ def test_rerun_of_last_drop_is_stable_and_old_drop_refused(golden):
         refresh.weekly_refresh(spark, wh, raw, D2)
 
 
+def test_absent_dataset_leaves_its_table(golden):
+    spark, raw, _ = golden
+    from paddock.session import fresh_dir
+
+    def without_dimensions(session, root, dataset, file_date):
+        rows = refresh.read_drop(session, root, dataset, file_date)
+        return rows.limit(0) if file_date == D2 and dataset in ("races", "drivers", "pit_stops") else rows
+
+    wh = Warehouse(fresh_dir(spark, "absent"), bucket_width=1)
+    for fd in (D1, D2):
+        refresh.weekly_refresh(spark, wh, raw, fd, read=without_dimensions)
+    assert _rows(wh.read(spark, "drivers"), ["driver_id", "file_date"]) == [(d, D1) for d in (1, 2, 3, 4)]
+    assert wh.read(spark, "race_results").where(F.col("file_date") == D2).count() == 3
+    assert _rows(wh.read(spark, "results_quarantine").where(F.col("file_date") == D2), ["result_id", "reason"]) == [
+        (9, "unknown_driver")]
+    with pytest.raises(ValueError, match="no rows"):
+        refresh.weekly_refresh(spark, wh, raw, "2030-01-01")
+
+
+def test_sql_names_show_later_drops(spark):
+    from paddock.session import fresh_dir
+
+    raw = fresh_dir(spark, "golden-raw")
+    write_golden(spark, raw)
+    got = {(r["table_name"], r["file_date"]): r["row_count"] for r in refresh.stored_sql_tables(spark, raw).collect()}
+    assert {k[1]: n for k, n in got.items() if k[0] == "results"} == {D1: 4, D2: 2, D3: 3}
+    assert got["drivers", D3] == 4 and ("drivers", D1) not in got
+    assert got["driver_standings", None] == 7
+    assert dict(spark.table("presentation.driver_standings").dtypes)["race_year"] == "int"
+
+
 def test_untouched_partition_keeps_its_files(spark):
     from paddock.session import fresh_dir
 
