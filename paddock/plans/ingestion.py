@@ -9,6 +9,8 @@ idempotent, so a stopped run can simply be started again.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,7 @@ from paddock.plans.processed import AUDIT, CLEANERS, PROCESSED
 from paddock.plans.quality import quarantine_reasons
 from paddock.plans.state import FACTS
 from paddock.plans.warehouse import Warehouse
-from paddock.sources.raw import DELIVERIES, read_raw
+from paddock.sources.raw import DELIVERIES, drop_dates, read_drop, read_raw
 from paddock.sources.tables import (
     overwrite_partitions,
     selective_upsert,
@@ -104,15 +106,19 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, results: DataFrame,
         wide.unpersist()
 
 
-def refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str) -> None:
+STANDINGS = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
+
+
+def refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str,
+                      tables: Iterable[str] = tuple(STANDINGS)) -> None:
     """Recompute every season the drop touched and replace those seasons only."""
     if not wh.exists(spark, "race_results"):
         return
     rr = wh.read(spark, "race_results")
     touched = touched_rows(rr, file_date).persist()
     try:
-        overwrite_partitions(driver_standings(touched), wh.path("driver_standings"), "race_year")
-        overwrite_partitions(constructor_standings(touched), wh.path("constructor_standings"), "race_year")
+        for table in tables:
+            overwrite_partitions(STANDINGS[table](touched), wh.path(table), "race_year")
     finally:
         touched.unpersist()
 
@@ -133,14 +139,27 @@ def refresh_scored(spark: SparkSession, wh: Warehouse, results: DataFrame,
         rows.unpersist()
 
 
-def ingest_all_drops(spark: SparkSession, raw_dir: str, dataset: str, root: str,
-                     data_source: str = "ergast") -> DataFrame:
-    """Load every drop of one dataset in date order and return the table."""
+def ingest_all_drops(
+    spark: SparkSession,
+    raw_dir: str,
+    dataset: str,
+    root: str,
+    data_source: str = "ergast",
+    dates: list[str] | None = None,
+    read: Callable[[SparkSession, str, str, str], DataFrame] = read_drop,
+) -> DataFrame:
+    """Load every drop of one dataset in date order and return the table.
+
+    Results that the load must set aside go to the quarantine table.  Drops in
+    files (``read=read_delivery``) need their ``dates`` given.
+    """
     wh = Warehouse(root)
-    raw = read_raw(spark, raw_dir, dataset)
-    dates = [r["file_date"] for r in raw.select("file_date").distinct().orderBy("file_date").collect()]
-    for fd in dates:
-        load_dataset(spark, wh, dataset, raw.where(F.col("file_date") == F.lit(fd)), data_source)
+    for fd in dates or drop_dates(read_raw(spark, raw_dir, dataset)):
+        raw = read(spark, raw_dir, dataset, fd)
+        if dataset == "results":
+            snapshots = {d: read(spark, raw_dir, d, fd) for d in ("races", "drivers", "constructors")}
+            quarantine_drop(spark, wh, fd, {"results": raw, **snapshots})
+        load_dataset(spark, wh, dataset, raw, data_source)
     return wh.read(spark, dataset).select(*PROCESSED[dataset].columns, *AUDIT)
 
 

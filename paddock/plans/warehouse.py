@@ -19,6 +19,21 @@ PROCESSED_TABLES = ("circuits", "races", "constructors", "drivers",
                     "results", "pit_stops", "lap_times", "qualifying")
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
                        "calculated_race_results")
+# What tells the rows of each stored table apart.
+TABLE_KEYS = {
+    "circuits": ("circuit_id",),
+    "races": ("race_id",),
+    "constructors": ("constructor_id",),
+    "drivers": ("driver_id",),
+    "results": ("result_id", "race_id"),
+    "pit_stops": ("driver_id", "race_id", "stop"),
+    "lap_times": ("driver_id", "race_id", "lap"),
+    "qualifying": ("qualify_id", "race_id"),
+    "race_results": ("race_id", "driver_id"),
+    "driver_standings": ("race_year", "driver_name", "driver_nationality"),
+    "constructor_standings": ("race_year", "team"),
+    "calculated_race_results": ("driver_id", "race_id"),
+}
 STORAGE_ONLY = ("race_bucket",)
 
 # Declared types of storage partition columns, pinned on every read.
