@@ -38,26 +38,25 @@ def _fit_and_score(train: DataFrame, score: DataFrame, features: list[str]) -> D
                          vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def _history_rate(res: DataFrame, key: str, label: str) -> DataFrame:
-    """Per entity and season: the label's rate over all earlier seasons.
+def _history_rate(res: DataFrame, key: str, label: str, last_train_season: int) -> DataFrame:
+    """Per entity and season: the label's rate over all earlier training seasons.
 
     Season totals are accumulated over at most one row per season, so a long
     career is never windowed row by row in one task.
     """
-    per_season = res.groupBy(key, "race_year").agg(
-        F.sum(label).alias("__hits"), F.count(F.lit(1)).alias("__n")
-    )
+    known = F.when(F.col("race_year") <= last_train_season, F.col(label))
+    per_season = res.groupBy(key, "race_year").agg(F.sum(known).alias("__hits"), F.count(known).alias("__n"))
     w = Window.partitionBy(key).orderBy("race_year").rowsBetween(Window.unboundedPreceding, -1)
     return per_season.select(
         key, "race_year", (F.sum("__hits").over(w) / F.sum("__n").over(w)).alias(f"{key}_{label}_rate")
     )
 
 
-def top_ten_finish_features(h: DropHistory) -> DataFrame:
+def top_ten_finish_features(h: DropHistory, last_train_season: int) -> DataFrame:
     """Per result, what is known before the race: grid, qualifying position,
     field size, the season, previous-season points of driver and team, their
-    top-ten rates over earlier seasons, and the driver's form in the earlier
-    races of the same season."""
+    top-ten rates over earlier training seasons, and the driver's mean points in
+    the earlier races of the same season."""
     res = h.results_with_races().withColumn(
         "label", F.when(F.col("position") <= 10, 1.0).otherwise(0.0)
     )
@@ -75,9 +74,9 @@ def top_ten_finish_features(h: DropHistory) -> DataFrame:
         .join(quali, ["race_id", "driver_id"], "left")
         .join(_season_points(res, "driver_id"), ["driver_id", "race_year"], "left")
         .join(_season_points(res, "constructor_id"), ["constructor_id", "race_year"], "left")
-        .join(_history_rate(res, "driver_id", "label"), ["driver_id", "race_year"], "left")
-        .join(_history_rate(res, "constructor_id", "label"), ["constructor_id", "race_year"], "left")
-        .withColumn("form", F.avg("label").over(in_season))
+        .join(_history_rate(res, "driver_id", "label", last_train_season), ["driver_id", "race_year"], "left")
+        .join(_history_rate(res, "constructor_id", "label", last_train_season), ["constructor_id", "race_year"], "left")
+        .withColumn("form", F.avg(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).over(in_season))
     )
     prior = F.lit(0.6)
     return feats.select(
@@ -92,14 +91,14 @@ def top_ten_finish_features(h: DropHistory) -> DataFrame:
         F.coalesce(F.col("prev_constructor_id_points"), F.lit(0.0)).alias("prev_team_points"),
         F.coalesce(F.col("driver_id_label_rate"), prior).alias("driver_rate"),
         F.coalesce(F.col("constructor_id_label_rate"), prior).alias("team_rate"),
-        F.coalesce(F.col("form"), F.col("driver_id_label_rate"), prior).alias("form"),
+        F.coalesce(F.col("form"), F.lit(0.0)).alias("form"),
     )
 
 
 def top_ten_finish_model(spark: SparkSession, raw_dir: str, last_train_season: int = 2017,
                          first_scored: int = 2018, last_scored: int = 2021) -> DataFrame:
     """Chance of a top-ten finish for every result of the scored seasons."""
-    feats = top_ten_finish_features(DropHistory(spark, raw_dir)).persist()
+    feats = top_ten_finish_features(DropHistory(spark, raw_dir), last_train_season).persist()
     train = feats.where(F.col("race_year") <= last_train_season)
     score = feats.where(F.col("race_year").between(first_scored, last_scored))
     cols = ["grid_pos", "log_grid", "quali_pos", "no_quali", "field", "season", "prev_driver_points",

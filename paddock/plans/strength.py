@@ -49,7 +49,7 @@ def fit_strengths(shares: DataFrame) -> PipelineModel:
         OneHotEncoder(inputCols=["driver_at", "car_at"], outputCols=["driver_is", "car_is"]),
         VectorAssembler(inputCols=["driver_is", "car_is"], outputCol="who"),
         LinearRegression(featuresCol="who", labelCol="share", predictionCol="score", solver="l-bfgs",
-                         regParam=penalty, standardization=False, tol=1e-12, maxIter=2000),
+                         regParam=penalty, standardization=False, tol=1e-9, maxIter=2000),
     ]).fit(shares)
 
 
