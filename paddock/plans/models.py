@@ -54,7 +54,7 @@ def _history_rate(res: DataFrame, key: str, label: str, last_train_season: int)
 
 def top_ten_finish_features(h: DropHistory, last_train_season: int) -> DataFrame:
     """Per result, what is known before the race: grid, qualifying position,
-    field size, the season, previous-season points of driver and team, their
+    field size and grid relative to it, the season, previous-season points of driver and team, their
     top-ten rates over earlier training seasons, and the driver's mean points in
     the earlier races of the same season."""
     res = h.results_with_races().withColumn(
@@ -83,6 +83,8 @@ def top_ten_finish_features(h: DropHistory, last_train_season: int) -> DataFrame
         "result_id", "race_id", "race_year", "label",
         grid.alias("grid_pos"),
         F.log1p(grid).alias("log_grid"),
+        (grid / F.col("field")).alias("grid_share"),
+        (F.lit(10.0) / F.greatest("field", F.lit(10.0))).alias("places_per_entry"),
         F.coalesce(F.col("quali_pos").cast("double"), grid).alias("quali_pos"),
         F.col("quali_pos").isNull().cast("double").alias("no_quali"),
         F.col("field"),
@@ -101,7 +103,7 @@ def top_ten_finish_model(spark: SparkSession, raw_dir: str, last_train_season: i
     feats = top_ten_finish_features(DropHistory(spark, raw_dir), last_train_season).persist()
     train = feats.where(F.col("race_year") <= last_train_season)
     score = feats.where(F.col("race_year").between(first_scored, last_scored))
-    cols = ["grid_pos", "log_grid", "quali_pos", "no_quali", "field", "season", "prev_driver_points",
+    cols = ["grid_pos", "log_grid", "grid_share", "places_per_entry", "quali_pos", "no_quali", "field", "season", "prev_driver_points",
             "prev_team_points", "driver_rate", "team_rate", "form"]
     return _fit_and_score(train, score, cols)
 
