@@ -46,10 +46,12 @@ def load_dataset(
     raw_drop: DataFrame,
     data_source: str,
     now: Column | None = None,
+    erased: DataFrame | None = None,
 ) -> None:
     """Load one drop of one dataset: overwrite a snapshot or upsert an increment.
 
-    A snapshot that the drop does not bring leaves its table as it was.
+    A snapshot that the drop does not bring leaves its table as it was.  Rows of
+    drivers in ``erased`` (a column ``driver_id``) are not stored.
     """
     spec = PROCESSED[dataset]
     if dataset in FACTS:
@@ -57,11 +59,14 @@ def load_dataset(
         try:
             # The cleaners keep one row per key and drop NULL keys (or the
             # delivery promises none), so the merge source needs no recheck.
-            upsert(spark, cleaned, wh.path(dataset), list(spec.keys), "race_bucket", validate=False)
+            upsert(spark, cleaned, wh.path(dataset), list(spec.keys), "race_bucket", validate=False,
+                   without=erased)
         finally:
             cleaned.unpersist()
     elif not raw_drop.isEmpty():
         cleaned = CLEANERS[dataset](raw_drop, data_source, now)
+        if erased is not None and dataset == "drivers":
+            cleaned = cleaned.join(erased, "driver_id", "left_anti")
         write_overwrite(cleaned, wh.path(dataset), [spec.partition] if spec.partition else [])
 
 
@@ -73,9 +78,11 @@ def stored_rows(spark: SparkSession, wh: Warehouse, dataset: str) -> DataFrame:
     return CLEANERS[dataset](delivered)
 
 
-def quarantine_drop(spark: SparkSession, wh: Warehouse, file_date: str, raw: dict[str, DataFrame]) -> None:
+def quarantine_drop(spark: SparkSession, wh: Warehouse, file_date: str, raw: dict[str, DataFrame],
+                    erased: DataFrame | None = None) -> None:
     """Write the raw result rows a drop must set aside, with their reasons, to a
     side table partitioned by drop (a re-run replaces its own partition).
+    Rows of drivers in ``erased`` are left out.
 
     Ids are checked against the drop's snapshots, or the stored ones that it leaves in place.
     """
@@ -89,6 +96,8 @@ def quarantine_drop(spark: SparkSession, wh: Warehouse, file_date: str, raw: dic
         raw["results"], known("races", "raceId", "race_id"), known("drivers", "driverId", "driver_id"),
         known("constructors", "constructorId", "constructor_id"),
     )
+    if erased is not None:
+        flagged = flagged.join(erased, "driver_id", "left_anti")
     overwrite_partitions(flagged, wh.path(QUARANTINE_TABLE), "file_date")
 
 

@@ -80,12 +80,14 @@ def weekly_refresh(
     data_source: str = "ergast",
     now: Column | None = None,
     read: Callable[[SparkSession, str, str, str], DataFrame] = read_drop,
+    erased: DataFrame | None = None,
 ) -> None:
     """Take one drop through all eight loads and the four presentation tables.
 
     ``read`` gives one dataset of the drop: ``read_drop`` from raw tables that
     hold every drop, ``read_delivery`` from the drop's own CSV and JSON files.
-    A dataset that the drop does not bring leaves its table as it was.
+    A dataset that the drop does not bring leaves its table as it was.  The drop
+    brings no row of the drivers in ``erased`` (a column ``driver_id``) into any table.
 
     Raises :class:`StaleDropError` for a drop older than the newest drop
     already processed; the newest drop itself may be run again.
@@ -103,11 +105,11 @@ def weekly_refresh(
             raise ValueError(f"drop {file_date} brings no rows")
 
         def load(dataset: str) -> Callable[[], None]:
-            return lambda: ingestion.load_dataset(spark, wh, dataset, raw[dataset], data_source, now)
+            return lambda: ingestion.load_dataset(spark, wh, dataset, raw[dataset], data_source, now, erased)
 
         # The eight loads and the quarantine write touch different tables.
         run_together(
-            [lambda: ingestion.quarantine_drop(spark, wh, file_date, raw)]
+            [lambda: ingestion.quarantine_drop(spark, wh, file_date, raw, erased)]
             + [load(d) for d in DIMENSIONS + FACTS]
         )
         _log_step(spark, wh, file_date, "loads")

@@ -102,6 +102,7 @@ def upsert(
     partition_col: str,
     schema: T.StructType | None = None,
     validate: bool = True,
+    without: DataFrame | None = None,
 ) -> None:
     """Keyed upsert into a partitioned Parquet table.
 
@@ -109,16 +110,24 @@ def upsert(
     untouched partitions left as they are.  The source must carry every
     target column and unique, non-NULL keys; ``validate`` checks that with
     one aggregation (callers whose source comes out of a keyed dedupe may
-    skip it).
+    skip it).  Rows that match ``without`` on its columns replace older rows of
+    their key like any other, but are not stored themselves.
     """
     if validate:
         require_unique_keys(source, keys)
-    if not table_exists(spark, path):
-        overwrite_partitions(source, path, partition_col)
-        return
-    target = read_table(spark, path, schema or source.schema)
-    merged = upsert_rows(touched_partitions(target, source, partition_col), source, keys)
+    merged, emptied = source, []
+    stored = table_exists(spark, path)
+    if stored:
+        target = read_table(spark, path, schema or source.schema)
+        merged = upsert_rows(touched_partitions(target, source, partition_col), source, keys)
+    if without is not None:
+        merged = merged.join(without, without.columns, "left_anti").select(source.columns)
+        if stored:
+            touched = source.select(partition_col).distinct()
+            left = merged.select(partition_col).distinct()
+            emptied = [r[0] for r in touched.join(left, partition_col, "left_anti").collect()]
     overwrite_partitions(merged, path, partition_col)
+    clear_partitions(spark, path, partition_col, emptied, source.schema)
 
 
 def selective_upsert(
