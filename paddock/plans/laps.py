@@ -2,8 +2,8 @@
 
 The current lap table comes out of one window over its key, with repeats
 and superseded rows dropped map-side; every analytic here then groups or
-windows by keys that contain ``race_id``, so one more shuffle (of deduped
-rows, clustered by race) serves all its windows and aggregates.  A race is
+windows by keys that contain ``race_id``.  Windows share one more shuffle (of
+deduped rows, clustered by race); plain aggregates shuffle combined rows only.  A race is
 bounded (entrants times laps), and the heavy veteran driver is spread over
 all races, so no task gets a hot key.
 """
@@ -19,9 +19,14 @@ from paddock.plans.processed import LAP_TIMES_CLEANING_SQL, PIT_STOPS_CLEANING_S
 from paddock.plans.state import DropHistory
 
 
+def _current_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current lap rows, for aggregates, which combine rows before they shuffle."""
+    return DropHistory(spark, raw_dir).current("lap_times")
+
+
 def _laps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Current lap rows clustered by race, shared by every window below."""
-    return DropHistory(spark, raw_dir).current("lap_times").repartition("race_id")
+    return _current_laps(spark, raw_dir).repartition("race_id")
 
 
 def fastest_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def fastest_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def laps_led(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Laps led per driver per race."""
-    led = _laps(spark, raw_dir).where(F.col("position") == 1)
+    led = _current_laps(spark, raw_dir).where(F.col("position") == 1)
     return led.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("laps_led"),
         F.min("lap").alias("first_lap_led"),
@@ -63,7 +68,7 @@ def lap_position_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lap_time_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean and sample deviation of lap times after the first lap."""
-    laps = _laps(spark, raw_dir).where((F.col("lap") >= 2) & F.col("milliseconds").isNotNull())
+    laps = _current_laps(spark, raw_dir).where((F.col("lap") >= 2) & F.col("milliseconds").isNotNull())
     return laps.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("laps"),
         F.avg("milliseconds").alias("mean_ms"),
@@ -99,7 +104,7 @@ def gap_to_leader_by_lap(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def race_pace_gap(spark: SparkSession, raw_dir: str, min_laps: int = 10) -> DataFrame:
     """Each driver's mean lap (after lap 1) against the race's fastest mean."""
-    laps = _laps(spark, raw_dir).where((F.col("lap") >= 2) & F.col("milliseconds").isNotNull())
+    laps = _current_laps(spark, raw_dir).where((F.col("lap") >= 2) & F.col("milliseconds").isNotNull())
     means = laps.groupBy("race_id", "driver_id").agg(
         F.avg("milliseconds").alias("mean_ms"), F.count(F.lit(1)).alias("__n")
     ).where(F.col("__n") >= min_laps)

@@ -26,6 +26,10 @@ def _ids(dim: DataFrame, raw_id: str, flag: str) -> DataFrame:
     return dim.select("file_date", F.col(raw_id).alias("__id")).distinct().withColumn(flag, F.lit(True))
 
 
+# Copies of one raw row that are written out from one array.
+COPIES_AT_ONCE = 1_000
+
+
 def quarantine_reasons(results: DataFrame, races: DataFrame, drivers: DataFrame,
                        constructors: DataFrame) -> DataFrame:
     """Raw result rows a load sets aside, each with the first reason that applies.
@@ -34,7 +38,7 @@ def quarantine_reasons(results: DataFrame, races: DataFrame, drivers: DataFrame,
     flagged raw row gets its own output row without numbering rows.
     """
     cols = results.columns
-    copies = results.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("__copies"))
+    copies = results.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     keyed = F.col("resultId").isNotNull() & F.col("raceId").isNotNull()
     w = Window.partitionBy("file_date", "raceId", "driverId")
     lowest = F.min(F.when(keyed, F.col("resultId"))).over(w)
@@ -55,23 +59,25 @@ def quarantine_reasons(results: DataFrame, races: DataFrame, drivers: DataFrame,
     )
     # Rows with a NULL key: every copy carries that reason.  Otherwise the
     # first copy goes through the remaining checks and the others are repeats.
-    reasons = (
-        F.when(F.col("resultId").isNull(), F.array_repeat(F.lit("null_result_id"), F.col("__copies")))
-        .when(F.col("raceId").isNull(), F.array_repeat(F.lit("null_race_id"), F.col("__copies")))
-        .otherwise(
-            F.concat(
-                F.when(later.isNotNull(), F.array(later)).otherwise(F.array().cast("array<string>")),
-                F.array_repeat(F.lit("repeat"), F.col("__copies") - 1),
-            )
-        )
+    no_key = F.when(F.col("resultId").isNull(), F.lit("null_result_id")).when(
+        F.col("raceId").isNull(), F.lit("null_race_id")
+    )
+    reasons = F.array(
+        F.struct(F.coalesce(no_key, later).alias("reason"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.coalesce(no_key, F.lit("repeat")).alias("reason"), (F.col("__copies") - 1).alias("n")),
     )
-    return checked.select(
+    flagged = checked.select("*", F.inline(reasons)).where("reason IS NOT NULL AND n > 0")
+    # Written out in two steps, so that no array holds all copies of a row.
+    first = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(COPIES_AT_ONCE).cast("bigint")))
+    some = F.least(F.lit(COPIES_AT_ONCE), F.col("n") - F.col("__first"))
+    copied = flagged.withColumn("__first", first).withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), some)))
+    return copied.select(
         "file_date",
         F.col("resultId").alias("result_id"),
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         F.col("constructorId").alias("constructor_id"),
-        F.explode(reasons).alias("reason"),
+        "reason",
     )
 
 

@@ -108,20 +108,21 @@ def driver_strength_pagerank(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-# --- Elo with season rating periods ----------------------------------------------
+# --- Season ratings from pairwise finishing order ----------------------------------------------
 
 ELO_BASE = 1500.0
-ELO_K = 32.0
+# Most points that a whole season can move a rating by, however many races it has.
+SEASON_K = 160.0
 ELO_SCHEMA = "race_id BIGINT, driver_id BIGINT, change DOUBLE"
 
 
-def elo_race_changes(k: float = ELO_K):
+def elo_race_changes(k: float = SEASON_K):
     """Per-race rating changes from pairwise finishing order.
 
     Each entrant plays every other entrant of the race: it scores 1 against
     those it finished ahead of, 0.5 on a tie and 0 otherwise, against an
-    expectation from the rating gap.  The change is ``k`` times the mean of
-    (score - expected).  Built in a factory so workers receive it by value.
+    expectation from the rating gap.  The change is the mean of (score -
+    expected), times the race's share of ``k``: a season's races share it equally.  Built in a factory so workers receive it by value.
     """
     import numpy as np
     import pandas as pd
@@ -136,7 +137,7 @@ def elo_race_changes(k: float = ELO_K):
         expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
         np.fill_diagonal(score, 0.0)
         np.fill_diagonal(expected, 0.0)
-        change = k * (score - expected).sum(axis=1) / (n - 1)
+        change = k / pdf.season_races.iloc[0] * (score - expected).sum(axis=1) / (n - 1)
         return pd.DataFrame({"race_id": pdf.race_id.to_numpy(), "driver_id": pdf.driver_id.to_numpy(),
                              "change": change})
 
@@ -146,15 +147,17 @@ def elo_race_changes(k: float = ELO_K):
 def elo_entries(h: DropHistory) -> DataFrame:
     """One row per driver and race with a finishing order, with season and date."""
     races = h.raw_races_current().select("race_id", "race_year", "race_date")
-    return (
+    entries = (
         h.results.where(F.col("position_order").isNotNull() & F.col("driver_id").isNotNull())
         .groupBy("race_id", "driver_id").agg(F.min("position_order").alias("order"))
         .join(races, "race_id", "inner")
     )
+    held = entries.groupBy("race_year").agg(F.count_distinct("race_id").alias("season_races"))
+    return entries.join(held, "race_year")
 
 
-def elo_ratings(entries: DataFrame, k: float = ELO_K, base: float = ELO_BASE) -> DataFrame:
-    """Race-by-race Elo ratings with one rating period per season.
+def elo_ratings(entries: DataFrame, k: float = SEASON_K, base: float = ELO_BASE) -> DataFrame:
+    """Elo ratings with one rating period per season.
 
     Within a season every race is scored against the ratings the drivers
     held when the season began, so all races of a season are computed in
@@ -179,7 +182,7 @@ def elo_ratings(entries: DataFrame, k: float = ELO_K, base: float = ELO_BASE) ->
         )
         scored = ent.join(current, "driver_id")
         season_change = (
-            scored.select("race_id", "driver_id", "order", "rating")
+            scored.select("race_id", "driver_id", "order", "season_races", "rating")
             .groupBy("race_id").applyInPandas(changes_fn, ELO_SCHEMA)
             .groupBy("driver_id").agg(F.sum("change").alias("change"))
         )
@@ -204,7 +207,7 @@ def elo_ratings(entries: DataFrame, k: float = ELO_K, base: float = ELO_BASE) ->
         "driver_id", F.col("s.race_year").alias("race_year"), F.col("s.rating").alias("season_rating")
     )
     rated = entries.join(season_start, ["driver_id", "race_year"])
-    per_race = rated.select("race_id", "driver_id", "order", F.col("season_rating").alias("rating")).groupBy(
+    per_race = rated.select("race_id", "driver_id", "order", "season_races", F.col("season_rating").alias("rating")).groupBy(
         "race_id").applyInPandas(changes_fn, ELO_SCHEMA)
     w = Window.partitionBy("driver_id", "race_year").orderBy("race_date", "race_id")
     before = F.coalesce(F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -215,6 +218,6 @@ def elo_ratings(entries: DataFrame, k: float = ELO_K, base: float = ELO_BASE) ->
     return out.withColumn("rating_after", F.col("rating_before") + F.col("change"))
 
 
-def driver_elo_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Race-by-race Elo rating of every driver, seasons as rating periods."""
+def season_period_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Elo rating of every driver with seasons as rating periods, reported for every race."""
     return elo_ratings(elo_entries(DropHistory(spark, raw_dir)))

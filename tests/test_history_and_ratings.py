@@ -121,7 +121,7 @@ def test_championship_progression_matches_brute_force(spark, small, entity):
 
 
 def test_elo_changes_are_zero_sum_and_chain(spark, small):
-    rows = ratings.driver_elo_ratings(spark, small).toPandas()
+    rows = ratings.season_period_ratings(spark, small).toPandas()
     per_race = rows.groupby("race_id").change.sum()
     assert np.allclose(per_race, 0.0, atol=1e-9)
     assert np.allclose(rows.rating_after, rows.rating_before + rows.change)

@@ -60,3 +60,16 @@ def test_rollbacks_count_up_and_erasure_empties_versions(spark, scratch):
     assert numbers == [3, 4, 5]
     history.erase_from_history(spark, f"{scratch}/log", spark.createDataFrame([(9,)], "driver_id bigint"))
     assert {r.driver_id for r in spark.read.parquet(f"{scratch}/log").collect()} == {7}
+
+
+def test_every_copy_of_a_repeated_row_is_set_aside(spark):
+    """More copies than are written out at once, with and without a key."""
+    from paddock.plans.quality import COPIES_AT_ONCE, quarantine_reasons
+
+    copies = 2 * COPIES_AT_ONCE + 1
+    rows = spark.range(copies).selectExpr(
+        "'2021-01-01' AS file_date", "explode(array(7L, NULL)) AS resultId", "1L AS raceId", "1L AS driverId", "1L AS constructorId"
+    )
+    known = rows.select("file_date", "raceId", "driverId", "constructorId").distinct()
+    found = quarantine_reasons(rows, known, known, known).groupBy("reason").count().collect()
+    assert {r.reason: r["count"] for r in found} == {"repeat": copies - 1, "null_result_id": copies}
