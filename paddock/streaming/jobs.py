@@ -1,10 +1,11 @@
 """Streaming loads: results upserts, live standings and the live lap leader.
 
-Deliveries land as files in a folder.  Each start of a stream takes all files
-that are new since the last one as one batch, so a drop may have any number of
-files, as long as all of them have landed before the stream starts.  Progress is
-kept in a checkpoint, so a stopped query resumes after the last committed batch.  Sinks are keyed
-upserts written from ``foreachBatch``.  A replayed batch is harmless: a
+A drop lands as any number of files in a folder of its own, followed by a small
+notice that it is complete (:func:`land_drop`).  The results streams follow the
+notices, so each batch is one whole drop, whenever its files arrived.  The
+lap-leader stream follows the files themselves.  Progress is kept in a
+checkpoint, so a stopped query resumes after the last committed batch.  Sinks are
+keyed upserts written from ``foreachBatch``.  A replayed batch is harmless: a
 stored row is only replaced by a row from the same or a later drop, so
 applying a batch twice, or two batches out of order, ends in the same
 table.
@@ -12,7 +13,7 @@ table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,10 +41,31 @@ from paddock.sources.tables import (
 RESULT_KEYS = ["result_id", "race_id"]
 
 
-def raw_stream(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
-    """A file stream of raw rows (``file_date`` plus the delivered columns)."""
-    schema = f"file_date STRING, {DELIVERIES[dataset].schema}"
-    return spark.readStream.schema(schema).parquet(landing)
+def raw_schema(dataset: str) -> str:
+    return f"file_date STRING, {DELIVERIES[dataset].schema}"
+
+
+def land_drop(rows: DataFrame, landing: str, file_date: str) -> None:
+    """Write a drop's rows to the landing folder, then the notice that the drop is complete."""
+    rows.write.parquet(f"{landing}/drops/{file_date}")
+    notice = rows.sparkSession.createDataFrame([(file_date,)], "value STRING")
+    notice.coalesce(1).write.mode("append").text(f"{landing}/complete")
+
+
+def start_drop_stream(spark: SparkSession, landing: str, dataset: str, checkpoint: str,
+                      apply: Callable[[DataFrame], None]):
+    """Call ``apply`` with the rows of each complete drop, one drop a batch; returns the running query."""
+    def take(notices: DataFrame, batch_id: int) -> None:
+        session = notices.sparkSession
+        for file_date in sorted({r.value for r in notices.collect()}):
+            apply(session.read.schema(raw_schema(dataset)).parquet(f"{landing}/drops/{file_date}"))
+
+    # One file is one notice, and so one drop.
+    notices = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{landing}/complete")
+    return (
+        notices.writeStream.foreachBatch(take)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
 
 
 def merge_latest(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,13 +101,10 @@ def results_upsert_batch(spark: SparkSession, raw_batch: DataFrame, target: str,
 def start_results_upsert(spark: SparkSession, landing: str, target: str, quarantine: str,
                          checkpoint: str, data_source: str = "ergast"):
     """Start the results stream; returns the running query."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        results_upsert_batch(batch.sparkSession, batch, target, quarantine, data_source)
+    def apply(drop: DataFrame) -> None:
+        results_upsert_batch(drop.sparkSession, drop, target, quarantine, data_source)
 
-    return (
-        raw_stream(spark, landing, "results").writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    return start_drop_stream(spark, landing, "results", checkpoint, apply)
 
 
 def standings_batch(spark: SparkSession, raw_batch: DataFrame, state: str, standings: str,
@@ -131,13 +150,10 @@ def standings_batch(spark: SparkSession, raw_batch: DataFrame, state: str, stand
 def start_live_standings(spark: SparkSession, landing: str, state: str, standings: str,
                          races: DataFrame, checkpoint: str):
     """Start the live standings stream; returns the running query."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        standings_batch(batch.sparkSession, batch, state, standings, races)
+    def apply(drop: DataFrame) -> None:
+        standings_batch(drop.sparkSession, drop, state, standings, races)
 
-    return (
-        raw_stream(spark, landing, "results").writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    return start_drop_stream(spark, landing, "results", checkpoint, apply)
 
 
 # --- live lap leader: per-race state ------------------------------------------
@@ -197,7 +213,8 @@ def leader_updater():
 def start_lap_leader(spark: SparkSession, landing: str, target: str, checkpoint: str,
                      width: int = DEFAULT_BUCKET_WIDTH):
     """Start the live lap-leader stream; each batch upserts the races it changed."""
-    laps = raw_stream(spark, landing, "lap_times").select(
+    files = spark.readStream.schema(raw_schema("lap_times")).parquet(f"{landing}/drops/*")
+    laps = files.select(
         "file_date", F.col("raceId").alias("race_id"), "driverId", "lap", "position", "milliseconds"
     )
     leaders = laps.groupBy("race_id").applyInPandasWithState(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import lap_time_ms, stop_duration_ms
 from paddock.plans import history, refresh
 from paddock.plans.presentation import touched_rows
-from paddock.sources.raw import read_raw
+from paddock.sources.raw import drop_dates, read_raw
 from paddock.sources.tables import clear_partitions, overwrite_partitions, read_table
 from paddock.streaming import jobs
 
@@ -29,10 +29,22 @@ def test_times_are_exact_or_null(spark):
 
 
 def test_a_drop_may_have_several_files(spark, small, scratch):
-    read_raw(spark, small, "results").repartition(5).write.parquet(f"{scratch}/landing")
-    jobs.start_results_upsert(
-        spark, f"{scratch}/landing", f"{scratch}/results", f"{scratch}/quarantine", f"{scratch}/progress"
-    ).awaitTermination()
+    """A drop whose files have only partly arrived waits for the start after its notice."""
+    raw, landing = read_raw(spark, small, "results"), f"{scratch}/landing"
+    *dates, last = drop_dates(raw)
+    for date in dates:
+        jobs.land_drop(raw.where(F.col("file_date") == date).repartition(5), landing, date)
+    unfinished = raw.where(F.col("file_date") == last).repartition(2)
+    unfinished.where("resultId % 2 = 0").write.parquet(f"{landing}/drops/{last}")
+    for complete in (False, True):
+        if complete:
+            unfinished.where("resultId % 2 = 1 OR resultId IS NULL").write.mode("append").parquet(f"{landing}/drops/{last}")
+            spark.createDataFrame([(last,)], "value STRING").coalesce(1).write.mode("append").text(f"{landing}/complete")
+        jobs.start_results_upsert(
+            spark, landing, f"{scratch}/results", f"{scratch}/quarantine", f"{scratch}/progress"
+        ).awaitTermination()
+        held = read_table(spark, f"{scratch}/results").where(F.col("file_date") == last)
+        assert held.isEmpty() != complete
     columns = ["result_id", "race_id", "driver_id", "constructor_id", "position", "points", "file_date"]
     streamed = read_table(spark, f"{scratch}/results").select(columns)
     loaded = refresh.ingest_results(spark, small).select(columns)
