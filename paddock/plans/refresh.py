@@ -36,12 +36,6 @@ from paddock.sources.raw import (
 )
 from paddock.sources.tables import overwrite_partitions, table_exists, write_overwrite
 
-# A run has two phases, each recorded in the run log when it finishes: the
-# eight loads, then the four presentation refreshes.  Every step in a phase
-# is idempotent, so a phase cut short is simply run again.
-PHASES = ("loads", "presentation")
-
-
 # Independent writes of one phase are submitted from this many driver
 # threads at once; Spark schedules their jobs side by side, which keeps the
 # executors busy while small tables commit.
@@ -91,6 +85,10 @@ def weekly_refresh(
 
     Raises :class:`StaleDropError` for a drop older than the newest drop
     already processed; the newest drop itself may be run again.
+
+    A run has two phases, each recorded when it finishes: the eight loads, then
+    the four presentation tables.  A phase cut short is run again; all its steps
+    may be repeated but the scored merge, which has its own record.
     """
     log = _run_log(spark, wh)
     done: set[str] = set()
@@ -116,13 +114,19 @@ def weekly_refresh(
     if "presentation" not in done:
         # Cleaning the drop again gives the rows it wrote without a scan of all stored results.
         written = CLEANERS["results"](read(spark, raw_dir, "results", file_date), data_source, now).persist()
+        def score() -> None:
+            # Recorded by itself: merging a drop twice would mark its new rows as updated.
+            if "scored" not in done:
+                ingestion.refresh_scored(spark, wh, written, now)
+                _log_step(spark, wh, file_date, "scored")
+
         # Standings read race_results, so they follow it; the scored table
         # depends only on the processed tables.
         try:
             run_together([
                 lambda: (ingestion.refresh_race_results(spark, wh, written, now),
                          ingestion.refresh_standings(spark, wh, file_date)),
-                lambda: ingestion.refresh_scored(spark, wh, written, now),
+                score,
             ])
         finally:
             written.unpersist()

@@ -192,3 +192,21 @@ def test_weekly_loop_equals_backfill_at_small_scale(spark, small):
     }
     for table, cols in keys.items():
         assert _rows(loop.read(spark, table), cols) == _rows(once.read(spark, table), cols), table
+
+
+def test_restarted_run_marks_no_new_row_as_updated(spark, monkeypatch, scratch):
+    """The run stops after the scored merge and is started again."""
+    write_golden(spark, f"{scratch}/raw")
+    wh = Warehouse(f"{scratch}/warehouse")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh.ingestion, "refresh_standings", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.weekly_refresh(spark, wh, f"{scratch}/raw", D1)
+    refresh.weekly_refresh(spark, wh, f"{scratch}/raw", D1)
+    scored = wh.read(spark, "calculated_race_results")
+    assert scored.count() == 2 and scored.where("updated_date IS NOT NULL").isEmpty()
+    assert not wh.read(spark, "driver_standings").isEmpty()
