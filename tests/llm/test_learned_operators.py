@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -69,6 +70,23 @@ def test_cross_entropy_difference_prefers_the_target(spark):
     assert rows[120] is None and rows[121] is None
 
 
+def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
+    # Nearly all of the corpus is one common word, so that a pair seen three times is under a millionth of it.
+    texts = ["common " * 400_000] * 10 + ["rare find", "rare find", "rare find", "find rare", "unseen"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    models = language_models.train_pair_models(docs, docs.where("doc_id in (10, 11)"))
+    rows = {r.doc_id: r for r in language_models.score_by_cross_entropy(docs, models).collect()}
+    counts = {"target": (4, 2, 2, 2, 2, 2), "background": (4_000_009, 15, 4, 4, 3, 3)}
+    for model, (total, starts, rare, find, start_rare, rare_find) in counts.items():
+        share = [(n + 1) / (total + 4 + 1) for n in (rare, find)]
+        first = -math.log((start_rare + 50 * share[0]) / (starts + 50))
+        second = -math.log((rare_find + 50 * share[1]) / (rare + 50))
+        assert rows[12][f"{model}_loss"] == pytest.approx((first + second) / 2)
+    others = spark.createDataFrame([(1, "rare find"), (2, "word of another corpus")], "doc_id long, text string")
+    apart = {r.doc_id: r for r in language_models.score_by_cross_entropy(others, models).collect()}
+    assert apart[1].difference == pytest.approx(rows[12].difference) and apart[2].n_words == 4
+
+
 def test_pipeline_keeps_the_columns_until_the_last_stage(spark, small):
     docs = read_table(spark, small, "documents")
     odd = spark.createDataFrame([(None, None, None, None, None), (10**9, "", "en", None, 0)], docs.schema)
