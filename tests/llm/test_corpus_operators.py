@@ -212,6 +212,20 @@ def test_marked_articles_and_pages_without_marks(spark):
     assert [f"{i} told in words {i} of its own" in found[10 + i] for i in range(4)] == [True] * 4
 
 
+def test_comments_and_teasers_are_not_the_article(spark):
+    # Made-up pages.
+    bodies = [
+        "<div>the long story</div><article class='comment'>nice</article>",
+        "<div>the long story</div><article class='teaser'>next</article>",
+        "<div>the long story</div><article>one</article><article>two</article>",
+        "<!-- <article> --><script>'<main>'</script><div>the long story</div>",
+        "<div>aside</div><article>the long story</article><article class='card'>next</article>",
+    ]
+    rows = [(i, f"https://{i}.example/", html) for i, html in enumerate(bodies)]
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "the long story", 1: "the long story next", 2: "the long story one two", 3: "the long story", 4: "the long story"}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert simhash.near_duplicates(docs).count() == 0
