@@ -226,6 +226,14 @@ def test_comments_and_teasers_are_not_the_article(spark):
     assert found == {0: "the long story", 1: "the long story next", 2: "the long story one two", 3: "the long story", 4: "the long story"}
 
 
+def test_passages_are_counted_over_the_whole_host(spark):
+    # Made-up pages.
+    notice = "this offer ends soon so hurry up"
+    rows = [(i, "https://large.example/", f"<p>page {i}</p>" + f"<div>{notice}</div>" * (i % 3_000 == 0)) for i in range(9_000)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"page {i}" for i in range(9_000)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert simhash.near_duplicates(docs).count() == 0
