@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from paddock.session import fresh_dir
 
@@ -21,3 +22,20 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def number_rows(frame: DataFrame, *order: Column, name: str) -> DataFrame:
+    """Add the column ``name``: each row's number, from 1, in the given order.
+
+    Rows are sorted in ranges, so no task holds more than a part of them; each
+    range then needs only the number of rows in those before it.
+    """
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = store(ranges.withColumn("__at", F.monotonically_increasing_id()), "numbered-rows")
+    # The upper bits hold the number of the range, the lower 33 that of the row in it.
+    part = F.shiftright("__at", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count("*").alias("__size"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("__part", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    number = F.col("__before") + F.col("__at").bitwiseAND(2**33 - 1) + 1
+    return placed.join(before, part == F.col("__part")).select(*(F.col(f"`{c}`") for c in frame.columns), number.alias(name))
