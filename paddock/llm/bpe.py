@@ -14,7 +14,7 @@ import os
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,16 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-# Pieces remembered by one Python worker before its memory of them is emptied (about 100 MB).
-REMEMBERED_PIECES = 400_000
+# Pieces remembered by one Python worker, and how many of those learned first stay when there are more.
+REMEMBERED_PIECES = 300_000
+KEPT_PIECES = 100_000
 
 # Texts are split together up to this many characters, so that their new pieces share prefixes.
 CHARS_AT_ONCE = 2_000_000
 
+# Ids are decoded together up to this many, or the ids of one text.
+IDS_AT_ONCE = 500_000
+
 # How far past its own end the split pattern looks before it settles on a piece.
 LOOKAHEAD = 3
 
@@ -57,7 +61,6 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
         # The two tokens whose merge makes each token; single bytes have none.  Tokens that merging
         # never makes from their own bytes are left out: they only stand for a whole piece.
         self.halves: dict[int, tuple[int, int] | None] = {}
@@ -116,11 +119,12 @@ class BytePairEncoder:
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Complete the table of last tokens: ``last[n - 1]`` belongs to the first n bytes."""
-        made, longest, seams = self.made, self.longest, self._seams
+        made, seams = self.made, self._seams
         if len(seams) >= REMEMBERED_PIECES:
             seams.clear()
+        # Only one token fits, so any order will do; most tokens of unknown words are short.
         for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(end - longest if end > longest else 0, end):
+            for start in range(end - 1, -1, -1):
                 token = made.get(piece[start:end])
                 if token is None:
                     continue
@@ -154,31 +158,57 @@ class BytePairEncoder:
         """
         before, last = b"", []
         for piece in sorted(map(str.encode, pieces)):
+            if piece in self.ranks:
+                self._piece_ids[piece.decode()] = array("i", [self.ranks[piece]]).tobytes()
+                continue
             shared = 0
             for one, other in zip(before, piece):
                 if one != other:
                     break
                 shared += 1
             before, last = piece, self.extend(piece, last[:shared])
-            ids = [self.ranks[piece]] if piece in self.ranks else self.walk_back(last)
-            self._piece_ids[piece.decode()] = array("i", ids).tobytes()
+            self._piece_ids[piece.decode()] = array("i", self.walk_back(last)).tobytes()
 
     def encode_packed(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed 32-bit integers."""
         split = [self._split.findall(text) for text in texts]
         if len(self._piece_ids) >= REMEMBERED_PIECES:
-            self._piece_ids.clear()
+            # Common pieces are met, and so learned, before rare ones.
+            self._piece_ids = dict(islice(self._piece_ids.items(), KEPT_PIECES))
         self._learn(set().union(*split).difference(self._piece_ids))
         return [b"".join(map(self._piece_ids.__getitem__, pieces)) for pieces in split]
 
     def encode(self, text: str) -> list[int]:
         return array("i", self.encode_packed([text])[0]).tolist()
 
-    def decode(self, ids) -> bytes:
+    def decode(self, ids: list[int]) -> bytes:
         """Bytes of a list of ids; an id outside the table raises KeyError."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+class TokenBytes:
+    """The bytes of all tokens in one array, so that whole columns of ids are decoded at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.sizes = np.full(max(ranks.values()) + 1, -1)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+        in_order = b"".join(sorted(ranks, key=ranks.__getitem__))
+        self.data = np.frombuffer(in_order, np.uint8)
+        known = np.maximum(self.sizes, 0)
+        self.starts = np.cumsum(known) - known
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The bytes of many lists of ids that stand in a row; an id outside the table raises KeyError."""
+        if len(ids) and not (0 <= ids.min() and ids.max() < len(self.sizes) and self.sizes[ids].min() >= 0):
+            raise KeyError("an id stands for no token")
+        sizes = self.sizes[ids]
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.repeat(self.starts[ids] - ends[:-1], sizes) + np.arange(ends[-1])
+        decoded = self.data[places].tobytes()
+        cuts = ends[np.append(0, np.cumsum(counts))].tolist()
+        return [decoded[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 class EncodedText:
     """A text kept together with its encoding, so that edits re-encode only what they touch."""
 
@@ -266,13 +296,23 @@ def encode_texts(docs: DataFrame, encoder: BytePairEncoder, text: str = "text",
 
 
 def decode_ids(docs: DataFrame, encoder: BytePairEncoder, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add the column ``decoded``: the bytes that every list of ids stands for (null: none)."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    """Add the column ``decoded``: the bytes that every list of ids stands for (null: none).
+
+    A column that is already called ``decoded`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(TokenBytes(encoder.ranks))
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        decode_one = shared.value.decode
-        return pa.array([decode_one(x.values.to_pylist()) if x.is_valid else b"" for x in lists], pa.binary())
+        counts = lists.value_lengths().fill_null(0).to_numpy()
+        ids = lists.flatten().to_numpy()
+        ends = np.append(0, np.cumsum(counts))
+        decoded, first = [], 0
+        while first < len(counts):
+            stop = max(int(np.searchsorted(ends, ends[first] + IDS_AT_ONCE, "right")) - 1, first + 1)
+            decoded += shared.value.decode(ids[ends[first] : ends[stop]], counts[first:stop])
+            first = stop
+        return pa.array(decoded, pa.binary())
 
     return docs.withColumn(decoded, decode(F.col(ids)))
 
