@@ -34,21 +34,22 @@ from paddock.session import fresh_dir
 END_ID = 2
 
 # Units remembered by one Python worker, and how many of those learned first stay when there are more.
-REMEMBERED_UNITS = 400_000
+REMEMBERED_UNITS = 300_000
 KEPT_UNITS = 100_000
 
 # Texts, and new units, are encoded together up to this many characters.
-TEXT_CHARS = 2_000_000
-UNIT_CHARS = 100_000
+TEXT_CHARS = 1_000_000
+UNIT_CHARS = 3_000
 
 # White space as byte-level tokenizers know it.
 SPACE = "".join(
     map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
-# A text falls into units that are encoded independently of each other: a stretch without white space
-# with one space before it, and white space without the character next to such a stretch.
-UNIT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+# A text falls into units that are encoded independently of each other: a Latin word, what follows it up to
+# the next white space, both with one space before them, and white space without the character next to these.
+LATIN = "A-Za-z" + "".join(f"{chr(first)}-{chr(last)}" for first, last in [(0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x24F)])
+UNIT = re.compile(f" ?[{LATIN}]++(?=[\\x00-\\x7F]|\\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
 # Lengths in bytes of the four ranks whose lengths a control byte holds, the first in its lowest bits.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
@@ -80,7 +81,7 @@ class UnitTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, units: set[str]) -> None:
         """Encode new units, many at a time: one on each line, told apart by the id of the line end."""
@@ -126,10 +127,17 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, end: int | None = END_ID, te
     return docs.withColumn(ids, encode(F.col(text)))
 
 
-def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of many documents in one array, and how many each has; null counts as none."""
-    rows = packed.fill_null(b"").to_pylist()
-    return np.frombuffer(b"".join(rows), "<u4"), np.array([len(r) // 4 for r in rows], np.int64)
+@F.arrow_udf("binary")
+def halve(packed: pa.Array) -> pa.Array:
+    """Pack the ids of each document that has none above 65,535 as 16-bit integers."""
+    rows = [np.frombuffer(row, "<u4") for row in packed.fill_null(b"").to_pylist()]
+    return pa.array([ids.astype("<u2" if ids.max(initial=0) < 2**16 else "<u4").tobytes() for ids in rows], pa.binary())
+
+
+def flat_ids(packed: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The ids of many documents in a row, given how many each has, which tells their size."""
+    rows = zip(packed.to_pylist(), (4 * counts).tolist())
+    return np.concatenate([np.empty(0, "<u4"), *(np.frombuffer(row, "<u4" if len(row) == size else "<u2") for row, size in rows)])
 
 
 def compress(ranks: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
@@ -161,19 +169,19 @@ def decompress(control: list[bytes], data: list[bytes], counts: np.ndarray) -> n
     return four_bytes[np.cumsum(lengths) - lengths].copy().view("<u4").ravel() & LENGTH_MASKS[lengths]
 
 
-def rank_ids(tokens: DataFrame, ids: str) -> np.ndarray:
+def rank_ids(tokens: DataFrame) -> np.ndarray:
     """All ids in use, the most frequent first and equally frequent ones by their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(flat_ids(batch.column(0))[0], minlength=len(total))
+            found = np.bincount(flat_ids(batch.column("ids"), batch.column("n_tokens").to_numpy()), minlength=len(total))
             found[: len(total)] += total
             total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"token": used, "n": total[used]})
 
-    counted = tokens.select(ids).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counted = tokens.select("n_tokens", "ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     # One row for each entry of the vocabulary.
     ranked = counted.orderBy(F.desc("n"), "token").select("token").toArrow()
     return ranked.column("token").to_numpy().astype(np.uint32)
@@ -188,8 +196,9 @@ def write_token_files(tokens: DataFrame, folder: str, id: str = "doc_id", ids: s
     """
     spark = tokens.sparkSession
     # Read twice: to rank the ids and to write them.
-    tokens = store(tokens.select(F.col(id).alias("id"), F.col(ids).alias("ids")), "token-ids")
-    by_rank = rank_ids(tokens, "ids")
+    n_tokens = F.coalesce(F.octet_length(ids) / 4, F.lit(0)).cast("long")
+    tokens = store(tokens.select(F.col(id).alias("id"), n_tokens.alias("n_tokens"), halve(F.col(ids)).alias("ids")), "token-ids")
+    by_rank = rank_ids(tokens)
     spark.createDataFrame(pa.table({"rank": np.arange(len(by_rank)), "token": by_rank.astype(np.int64)})).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
@@ -198,8 +207,8 @@ def write_token_files(tokens: DataFrame, folder: str, id: str = "doc_id", ids: s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, part = 0, TaskContext.get().partitionId()
         for batch in batches:
-            flat, counts = flat_ids(batch.column("ids"))
-            control, data = compress(shared.value[flat], counts)
+            counts = batch.column("n_tokens").to_numpy()
+            control, data = compress(shared.value[flat_ids(batch.column("ids"), counts)], counts)
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"),
                 "part": np.full(len(counts), part),
