@@ -127,7 +127,6 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, end: int | None = END_ID, te
     return docs.withColumn(ids, encode(F.col(text)))
 
 
-@F.arrow_udf("binary")
 def halve(packed: pa.Array) -> pa.Array:
     """Pack the ids of each document that has none above 65,535 as 16-bit integers."""
     rows = [np.frombuffer(row, "<u4") for row in packed.fill_null(b"").to_pylist()]
@@ -197,7 +196,7 @@ def write_token_files(tokens: DataFrame, folder: str, id: str = "doc_id", ids: s
     spark = tokens.sparkSession
     # Read twice: to rank the ids and to write them.
     n_tokens = F.coalesce(F.octet_length(ids) / 4, F.lit(0)).cast("long")
-    tokens = store(tokens.select(F.col(id).alias("id"), n_tokens.alias("n_tokens"), halve(F.col(ids)).alias("ids")), "token-ids")
+    tokens = store(tokens.select(F.col(id).alias("id"), n_tokens.alias("n_tokens"), F.arrow_udf(halve, "binary")(ids).alias("ids")), "token-ids")
     by_rank = rank_ids(tokens)
     spark.createDataFrame(pa.table({"rank": np.arange(len(by_rank)), "token": by_rank.astype(np.int64)})).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
