@@ -37,5 +37,6 @@ def number_rows(frame: DataFrame, *order: Column, name: str) -> DataFrame:
     sizes = placed.groupBy(part.alias("__part")).agg(F.count("*").alias("__size"))
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("__part", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    # One row for each range, so few enough for every task.
     number = F.col("__before") + F.col("__at").bitwiseAND(2**33 - 1) + 1
-    return placed.join(before, part == F.col("__part")).select(*(F.col(f"`{c}`") for c in frame.columns), number.alias(name))
+    return placed.join(F.broadcast(before), part == F.col("__part")).select(*(F.col(f"`{c}`") for c in frame.columns), number.alias(name))

@@ -81,7 +81,7 @@ class UnitTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, units: set[str]) -> None:
         """Encode new units, many at a time: one on each line, told apart by the id of the line end."""
@@ -240,11 +240,11 @@ def read_token_files(spark: SparkSession, folder: str, id: str = "doc_id", ids:
         ranks = decompress(control.to_pylist(), data.to_pylist(), counts)
         return pa.array(cut(shared.value[ranks].tobytes(), 4 * np.concatenate([[0], np.cumsum(counts)])), pa.binary())
 
-    # One row for each part of the files.
+    # One row for each part of the files, so few enough for every task.
     parts = tokens.groupBy(F.col("part").alias("of_part")).agg(F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy("of_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("of_part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return tokens.join(parts, tokens["part"] == parts["of_part"]).select(
+    return tokens.join(F.broadcast(parts), tokens["part"] == parts["of_part"]).select(
         F.col("id").alias(id),
         (F.col("before") + F.col("start_in_part")).alias("start"),
         "n_tokens",
