@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 
 RAW_TABLES = (
     "raw_circuits", "raw_races", "raw_constructors", "raw_drivers", "raw_results",
-    "raw_pit_stops", "raw_lap_times", "raw_qualifying", "erasure_requests",
+    "raw_pit_stops", "raw_lap_times", "raw_qualifying", "erasure_requests", "events",
 )
 
 
@@ -16,7 +17,9 @@ def duck_rows(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{raw_dir}/{t}.parquet')")
+        path = Path(raw_dir, f"{t}.parquet")
+        if path.exists():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
