@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from paddock.functions.columns import full_name
 from paddock.operators.runs import runs
+from paddock.operators.merge import join_with_nulls
 from paddock.plans.processed import LAST_SNAPSHOTS_SQL, QUALIFYING_CLEANING_SQL, RESULTS_CLEANING_SQL
 from paddock.plans.state import DropHistory
 from paddock.sources.raw import last_drop_rows, read_raw
@@ -116,13 +117,14 @@ def progression(h: DropHistory, entity: str) -> DataFrame:
     )
     season_len = order.groupBy("race_year").agg(F.max("idx").alias("n"))
     first = pts.groupBy("race_year", entity).agg(F.min("idx").alias("first_idx"))
-    grid = first.join(season_len, "race_year").select(
+    grid = join_with_nulls(first, season_len, ["race_year"]).select(
         "race_year", entity, F.explode(F.sequence("first_idx", "n")).alias("idx")
     )
     filled = (
-        grid.join(pts, ["race_year", "idx", entity], "left")
-        .join(order.select("race_year", "idx", "race_id"), ["race_year", "idx"], "inner")
-        .withColumn("race_points", F.coalesce("race_points", F.lit(0.0)))
+        join_with_nulls(
+            join_with_nulls(grid, pts, ["race_year", "idx", entity], "left"),
+            order.select("race_year", "idx", "race_id"), ["race_year", "idx"],
+        ).withColumn("race_points", F.coalesce("race_points", F.lit(0.0)))
     )
     running = Window.partitionBy("race_year", entity).orderBy("idx").rowsBetween(
         Window.unboundedPreceding, 0

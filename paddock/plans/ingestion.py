@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.functions.columns import race_bucket
+from paddock.operators.merge import join_with_nulls
 from paddock.plans.presentation import (
     SCORED_SCHEMA,
     SCORED_UPDATES,
     constructor_standings,
     driver_standings,
     scored_rows,
-    touched_rows,
     widen_results,
 )
 from paddock.plans.processed import AUDIT, CLEANERS, PROCESSED
@@ -37,6 +38,8 @@ from paddock.sources.tables import (
 )
 
 QUARANTINE_TABLE = "results_quarantine"
+# Which race buckets of race_results hold which seasons.
+SEASON_BUCKETS = "season_buckets"
 
 
 def load_dataset(
@@ -111,6 +114,7 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, results: DataFrame,
     try:
         # One row per (race, driver) per drop after the results dedupe.
         upsert(spark, wide, wh.path("race_results"), ["race_id", "driver_id"], "race_bucket", validate=False)
+        note_seasons(spark, wh, wide)
     finally:
         wide.unpersist()
 
@@ -118,13 +122,45 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, results: DataFrame,
 STANDINGS = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
 
 
-def refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str,
+def note_seasons(spark: SparkSession, wh: Warehouse, race_results: DataFrame) -> None:
+    """Note which race buckets hold which seasons, after ``race_results`` rows were stored.
+
+    Race ids are not in date order, so a season's races lie in many buckets.  The
+    notes only grow: a bucket that has lost a season is read for nothing, but no
+    season is missed.
+    """
+    pairs = race_results.select("race_year", "race_bucket").distinct()
+    if wh.exists(spark, SEASON_BUCKETS):
+        pairs = join_with_nulls(pairs, wh.read(spark, SEASON_BUCKETS), ["race_year", "race_bucket"], "left_anti")
+    pairs.coalesce(1).write.mode("append").parquet(wh.path(SEASON_BUCKETS))
+
+
+def touched_seasons(spark: SparkSession, wh: Warehouse, results: DataFrame, file_date: str) -> DataFrame:
+    """Every stored race result of the seasons in which a drop wrote some of its ``results``.
+
+    Reads only the buckets that the drop wrote to, and those that hold its seasons.
+    """
+    stored = wh.read(spark, "race_results")
+    if not wh.exists(spark, SEASON_BUCKETS):
+        note_seasons(spark, wh, stored)
+
+    def in_buckets(buckets: DataFrame) -> DataFrame:
+        # One number for each stored folder.
+        return stored.where(F.col("race_bucket").isin([r[0] for r in buckets.select("race_bucket").distinct().collect()]))
+
+    written_to = results.select(race_bucket(F.col("race_id"), wh.bucket_width).alias("race_bucket"))
+    written = in_buckets(written_to).where(F.col("file_date") == file_date)
+    seasons = written.select("race_year").distinct()
+    rows = in_buckets(join_with_nulls(wh.read(spark, SEASON_BUCKETS), seasons, ["race_year"], "left_semi"))
+    return join_with_nulls(rows, seasons, ["race_year"], "left_semi")
+
+
+def refresh_standings(spark: SparkSession, wh: Warehouse, results: DataFrame, file_date: str,
                       tables: Iterable[str] = tuple(STANDINGS)) -> None:
-    """Recompute every season the drop touched and replace those seasons only."""
+    """Recompute every season that a drop touched with its ``results`` and replace those seasons only."""
     if not wh.exists(spark, "race_results"):
         return
-    rr = wh.read(spark, "race_results")
-    touched = touched_rows(rr, file_date).persist()
+    touched = touched_seasons(spark, wh, results, file_date).persist()
     try:
         for table in tables:
             overwrite_partitions(STANDINGS[table](touched), wh.path(table), "race_year")
@@ -174,8 +210,10 @@ def ingest_all_drops(
 
 __all__ = [
     "QUARANTINE_TABLE",
+    "SEASON_BUCKETS",
     "ingest_all_drops",
     "load_dataset",
+    "note_seasons",
     "quarantine_drop",
     "refresh_race_results",
     "refresh_scored",

@@ -137,8 +137,10 @@ def dnf_risk_features(h: DropHistory, last_train_season: int) -> DataFrame:
     )
 
 
-def dnf_risk_model(spark: SparkSession, raw_dir: str, season: int = 2021) -> DataFrame:
-    """Risk that an entry does not finish classified, for every result of ``season``."""
+def dnf_risk_model(spark: SparkSession, raw_dir: str, season: int | None = None) -> DataFrame:
+    """Risk that an entry does not finish classified, for every result of ``season`` (default: the latest with results)."""
+    if season is None:
+        season = DropHistory(spark, raw_dir).results_with_races().agg(F.max("race_year")).first()[0] or 0
     feats = dnf_risk_features(DropHistory(spark, raw_dir), season - 1).persist()
     train = feats.where(F.col("race_year") < season)
     score = feats.where(F.col("race_year") == season)

@@ -125,7 +125,7 @@ def weekly_refresh(
         try:
             run_together([
                 lambda: (ingestion.refresh_race_results(spark, wh, written, now),
-                         ingestion.refresh_standings(spark, wh, file_date)),
+                         ingestion.refresh_standings(spark, wh, written, file_date)),
                 score,
             ])
         finally:
@@ -217,12 +217,14 @@ def stored_sql_tables(spark: SparkSession, raw_dir: str, data_source: str = "erg
 
 def rebuild_layers(spark: SparkSession, wh_root: str, raw_dir: str, data_source: str = "ergast",
                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Warehouse:
-    """Replay every drop into a new, empty generation of the warehouse at
-    ``wh_root``, then point the SQL names of both layers at it.
+    """Drop every SQL name of both layers, replay all drops into new, empty
+    layers under ``wh_root`` and name their tables.
 
-    The previous generation's files are left in place (nothing is deleted).
+    Each rebuild has a folder of its own.  Files of earlier ones stay for whoever
+    owns ``wh_root`` to remove.
     """
     wh = Warehouse(f"{wh_root.rstrip('/')}/gen-{uuid.uuid4().hex[:12]}", bucket_width)
+    wh.drop_names(spark)
     for fd in all_drop_dates(spark, raw_dir):
         weekly_refresh(spark, wh, raw_dir, fd, data_source)
     wh.register(spark)
@@ -255,6 +257,7 @@ def backfill(spark: SparkSession, raw_dir: str, wh: Warehouse, data_source: str
     def race_results_and_standings() -> None:
         overwrite_partitions(rr, wh.path("race_results"), "race_bucket")
         rr_stored = wh.read(spark, "race_results")
+        ingestion.note_seasons(spark, wh, rr_stored)
         overwrite_partitions(standings_of_drivers(rr_stored), wh.path("driver_standings"), "race_year")
         overwrite_partitions(standings_of_teams(rr_stored), wh.path("constructor_standings"), "race_year")
 

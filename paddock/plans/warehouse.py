@@ -74,6 +74,13 @@ class Warehouse:
         df = self.read(spark, table)
         return df.drop(*[c for c in STORAGE_ONLY if c in df.columns])
 
+    def drop_names(self, spark: SparkSession) -> None:
+        """Drop every view in the two databases, also of tables that no longer exist; no file is removed."""
+        for db in (self.processed_db, self.presentation_db):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+            for view in spark.sql(f"SHOW VIEWS IN {db}").where("NOT isTemporary").collect():
+                spark.sql(f"DROP VIEW {db}.`{view.viewName}`")
+
     def register(self, spark: SparkSession) -> list[str]:
         """Name every stored table in SQL (two databases, one per layer); returns the names.
 

@@ -159,7 +159,8 @@ def delivery_path(root: str, file_date: str, dataset: str) -> str:
 CSV_OPTIONS = {"nullValue": "\u0000", "escape": '"', "multiLine": "true"}
 _FORMATS = {
     "csv": ("csv", CSV_OPTIONS | {"header": "true"}),
-    "csv_folder": ("csv", CSV_OPTIONS | {"header": "false"}),
+    # Folders hold lap times, whose fields have no line breaks, so large files can be read in parts.
+    "csv_folder": ("csv", CSV_OPTIONS | {"header": "false", "multiLine": "false"}),
     "json": ("json", {}),
     "json_multiline": ("json", {"multiLine": "true"}),
     "json_folder": ("json", {"multiLine": "true"}),
