@@ -3,7 +3,9 @@
 The usual mean and covariance are pulled towards the very texts they should
 expose.  The minimum-covariance-determinant estimate uses only the most central
 part of each group: measure every text's distance, keep the nearest three
-quarters, estimate again from these, and repeat.
+quarters, estimate again from these, and repeat.  Where this ends depends on
+where it starts, so it is done from two starts, and the estimate with the smaller
+determinant counts.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import read_table, store
@@ -29,10 +31,14 @@ MOST_REPEATED_PERCENT = 50
 CENTRAL_SHARE = 0.75
 REFINEMENTS = 4
 
-# Smaller groups are judged together with the others of their first group column, and if those are
-# still too few, all of their texts pass.
+# A group with fewer texts is judged by the estimate of the wider group around it: a source by that of
+# its language, a language by that of the whole corpus.  Only a corpus with fewer texts has no estimate.
 LEAST_ROWS = 30
 
+# One start takes the texts without any extreme statistic, the other every third text, drawn by hash.
+STARTS = (0, 1)
+DRAWN = 3
+
 # A text is rejected if its squared distance exceeds this: in a normal group of six statistics, one
 # text in some ten million.
 FARTHEST = 45.0
@@ -112,15 +118,17 @@ def _estimates(central: DataFrame, groups: list[str]) -> DataFrame:
 
     def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            inverses = []
+            inverses, spreads = [], []
             for values in frame["covariance"]:
                 matrix = np.zeros((len(names), len(names)))
                 for (i, j), value in zip(pairs, values):
                     matrix[i, j] = matrix[j, i] = value
-                inverses.append(np.linalg.inv(matrix + np.diag(least)).ravel())
-            yield frame.drop(columns="covariance").assign(inverse=inverses)
+                matrix += np.diag(least)
+                inverses.append(np.linalg.inv(matrix).ravel())
+                spreads.append(np.linalg.slogdet(matrix)[1])
+            yield frame.drop(columns="covariance").assign(inverse=inverses, log_determinant=spreads)
 
-    schema = ", ".join([*(f"{g} {central.schema[g].dataType.simpleString()}" for g in groups), "centre array<double>", "inverse array<double>"])
+    schema = ", ".join([*(f"{g} {central.schema[g].dataType.simpleString()}" for g in groups), "centre array<double>", "inverse array<double>", "log_determinant double"])
     return store(sums.mapInPandas(invert, schema), "group-estimates")
 
 
@@ -136,7 +144,8 @@ def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", group
     Returns ``id``, the counts of whole texts, ``base_failed`` (too few words or
     too many repeated ones), ``distance`` and ``kept``.  Only documents that
     pass the fixed rules shape a group's estimate.  A null group value is a
-    group of its own; a null text counts as empty.
+    group of its own; a null text counts as empty.  Small groups are judged by
+    the wider group around them.
     """
     keys = [f"group_{i}" for i in range(len(groups))]
     counted = docs.select(F.col(id).alias("id"), *(F.col(g).alias(k) for g, k in zip(groups, keys)), text_counts(text).alias("c"))
@@ -144,35 +153,48 @@ def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", group
     rows = store(counted.select("id", *keys, "c.*").withColumn("base_failed", failed), "text-counts").withColumns(
         {name: F.expr(formula) for name, (formula, _) in STATISTICS.items()}
     )
-    sizes = rows.where("not base_failed").groupBy(*keys).agg(F.count("*").alias("rows"))
-    sized = _with_estimates(rows, store(sizes, "group-sizes"), keys)
-    rows = sized.withColumn(keys[-1], F.when(F.col("rows") >= LEAST_ROWS, F.col(keys[-1]))).drop("rows")
-    passed = rows.where("not base_failed")
-    large = passed.groupBy(*keys).agg(
+    # Every text is judged within the narrowest group that is large enough; depth 0 is the whole corpus.
+    sizes = rows.groupBy(*keys).agg(F.count_if(~F.col("base_failed")).alias("rows"))
+    depth = F.lit(0)
+    for wide in range(1, len(keys) + 1):
+        depth = F.when(F.sum("rows").over(Window.partitionBy(*keys[:wide])) >= LEAST_ROWS, wide).otherwise(depth)
+    sized = _with_estimates(rows, store(sizes.select(*keys, depth.alias("depth")), "group-depths"), keys)
+    within = ["depth", *keys]
+    rows = sized.withColumns({k: F.when(F.col("depth") > i, F.col(k)) for i, k in enumerate(keys)})
+    judging = store(rows.select(*within).distinct(), "judging-groups").withColumn("judges", F.lit(True))
+    members = sized.where("not base_failed").withColumn("depth", F.explode(F.array(*map(F.lit, range(len(keys) + 1)))))
+    members = members.withColumns({k: F.when(F.col("depth") > i, F.col(k)) for i, k in enumerate(keys)})
+    passed = _with_estimates(members, judging, within).where("judges").drop("judges")
+    ranges = passed.groupBy(*within).agg(
         F.count("*").alias("rows"),
         *(F.percentile_approx(n, F.array(F.lit(0.1), F.lit(0.9)), 1_000).alias(f"{n}_range") for n in STATISTICS),
     ).where(F.col("rows") >= LEAST_ROWS)
-    inner = [F.col(n).between(F.col(f"{n}_range")[0], F.col(f"{n}_range")[1]) for n in STATISTICS]
-    start = _with_estimates(passed, large, keys).where("rows is not null")
-    inside = inner[0]
-    for condition in inner[1:]:
-        inside = inside & condition
-    estimates = _estimates(start.where(inside), keys)
+    inside = F.lit(True)
+    for n in STATISTICS:
+        inside = inside & F.col(n).between(F.col(f"{n}_range")[0], F.col(f"{n}_range")[1])
+    drawn = F.pmod(F.xxhash64("id"), F.lit(DRAWN)) == 0
+    begun = _with_estimates(passed, ranges, within).where("rows is not null").withColumn("start", F.explode(F.array(*map(F.lit, STARTS))))
+    estimates = _estimates(begun.where(F.when(F.col("start") == 0, inside).otherwise(drawn)), ["start", *within])
+    from_starts = passed.withColumn("start", F.explode(F.array(*map(F.lit, STARTS))))
     for _ in range(REFINEMENTS):
-        measured = _with_estimates(passed, estimates, keys).where("centre is not null").withColumn("distance", _distance())
+        measured = _with_estimates(from_starts, estimates, ["start", *within]).where("centre is not null").withColumn("distance", _distance())
         limits = store(
-            measured.groupBy(*keys).agg(F.percentile_approx("distance", CENTRAL_SHARE, 1_000).alias("limit")), "central-limits"
+            measured.groupBy("start", *within).agg(F.percentile_approx("distance", CENTRAL_SHARE, 1_000).alias("limit")), "central-limits"
         )
-        estimates = _estimates(_with_estimates(measured, limits, keys).where("distance <= limit"), keys)
-    measured = _with_estimates(rows, estimates, keys).withColumn("distance", _distance())
+        measured = measured.drop("centre", "inverse", "log_determinant")
+        estimates = _estimates(_with_estimates(measured, limits, ["start", *within]).where("distance <= limit"), ["start", *within])
+    tightest = estimates.groupBy(*within).agg(F.min_by(F.struct("centre", "inverse"), F.struct("log_determinant", "start")).alias("best"))
+    estimates = store(tightest.select(*within, "best.*"), "group-estimates")
+    spread = _with_estimates(passed, estimates, within).withColumn("distance", _distance())
     scale = store(
-        measured.where("not base_failed").groupBy(*keys).agg(
+        spread.groupBy(*within).agg(
             F.greatest(F.percentile_approx("distance", 0.5, 1_000) / CHI_SQUARED_MEDIAN, F.lit(1.0)).alias("scale")
         ),
         "distance-scales",
     )
+    measured = _with_estimates(rows, estimates, within).withColumn("distance", _distance())
     distance = F.col("distance") / F.col("scale")
-    return _with_estimates(measured, scale, keys).select(
+    return _with_estimates(measured, scale, within).select(
         F.col("id").alias(id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(distance <= FARTHEST, F.lit(True))).alias("kept"),
         distance.alias("distance"),

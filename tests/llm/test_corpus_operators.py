@@ -244,3 +244,17 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(vectors, vectors, 10).count() == 0
     assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("count", [12, 29, 60])
+def test_junk_is_rejected_in_sources_of_any_size(spark, count):
+    words = "the quick brown fox jumps over a lazy dog while seven small birds watch from one old tree".split()
+    draw = random.Random(count)
+    rows = [("en", "web", " ".join(draw.choices(words, k=200))) for _ in range(80)]
+    rows += [("en", None, " ".join(draw.choices(words, k=200))) for _ in range(count)]
+    rows += [("en", "few", " ".join(draw.choices(words, k=200))) for _ in range(count)]
+    rows += [("en", "few", " ".join(w + "###" for w in draw.choices(words, k=200))), ("xx", "one", "#### " * 30 + " ".join(words * 4))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, source string, text string")
+    kept = {r.doc_id: r.kept for r in outliers.judge_quality(docs).collect()}
+    assert len(kept) == len(rows) and not kept[len(rows) - 1] and not kept[len(rows) - 2]
+    assert all(kept[i] for i in range(len(rows) - 2))
