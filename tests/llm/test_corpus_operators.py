@@ -258,3 +258,13 @@ def test_junk_is_rejected_in_sources_of_any_size(spark, count):
     kept = {r.doc_id: r.kept for r in outliers.judge_quality(docs).collect()}
     assert len(kept) == len(rows) and not kept[len(rows) - 1] and not kept[len(rows) - 2]
     assert all(kept[i] for i in range(len(rows) - 2))
+
+
+def test_names_that_only_mention_a_sidebar_lose_no_article(spark):
+    # Made-up pages.
+    story = "<article><h2 id='social-effects'>Effects</h2><p>the long story</p><div class='related-work'>and more</div></article>"
+    around = ["page has-sidebar", "site no-comments", "sidebar", "comments"]
+    rows = [(i, f"https://{i}.example/", f"<body><div class='{name}'>{story}</div></body>") for i, name in enumerate(around)]
+    rows.append((9, "https://9.example/", f"<body>{story}<div class='related-posts'>next</div><div id='cookie-notice'>ok</div></body>"))
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {"Effects the long story and more"} and len(found) == 5
