@@ -95,7 +95,7 @@ def places_gained(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def _race_order(h: DropHistory) -> DataFrame:
+def race_order(h: DropHistory) -> DataFrame:
     """Every race of the calendar with its index within the season (date, then id)."""
     races = h.raw_races_current()
     w = Window.partitionBy("race_year").orderBy("race_date", "race_id")
@@ -109,7 +109,7 @@ def progression(h: DropHistory, entity: str) -> DataFrame:
     on: an exploded index range joined back to the calendar by (season,
     index), so no entity-by-race product is formed by a join.
     """
-    order = _race_order(h)
+    order = race_order(h)
     pts = (
         h.results.where(F.col(entity).isNotNull()).join(order, "race_id", "inner")
         .groupBy("race_year", "idx", entity)
