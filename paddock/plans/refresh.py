@@ -238,13 +238,13 @@ def rebuild_layers_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, raw_dir: str, wh: Warehouse, data_source: str = "ergast",
-             now: Column | None = None) -> None:
-    """Write every table's state after all drops with one write per table.
+             now: Column | None = None, without: str | None = None) -> None:
+    """Write every table's state after all drops (but ``without``) with one write per table.
 
     Equal to running the weekly refresh drop by drop (audit times aside),
     without the per-drop loop.
     """
-    h = DropHistory(spark, raw_dir, data_source, now, wh.bucket_width)
+    h = DropHistory(spark, raw_dir, data_source, now, wh.bucket_width, without=without)
     # Cleaned results feed four tables; keep them for the length of the backfill.
     cleaned = h.keep("results")
     # Build every plan on this thread, then submit the independent writes together.

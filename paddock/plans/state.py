@@ -26,7 +26,7 @@ class DropHistory:
     """Cleaned rows of every drop and the resulting table states.
 
     ``upto`` limits the history to drops dated on or before it, which gives
-    the state right after that drop.
+    the state right after that drop.  ``without`` leaves one drop out.
     """
 
     def __init__(
@@ -37,6 +37,7 @@ class DropHistory:
         now: Column | None = None,
         width: int = DEFAULT_BUCKET_WIDTH,
         upto: str | None = None,
+        without: str | None = None,
     ) -> None:
         self.spark = spark
         self.raw_dir = raw_dir
@@ -44,12 +45,15 @@ class DropHistory:
         self.now = now
         self.width = width
         self.upto = upto
+        self.without = without
         self._cleaned: dict[str, DataFrame] = {}
 
     def raw(self, dataset: str) -> DataFrame:
         df = read_raw(self.spark, self.raw_dir, dataset)
         if self.upto is not None:
             df = df.where(F.col("file_date") <= F.lit(self.upto))
+        if self.without is not None:
+            df = df.where(F.col("file_date") != F.lit(self.without))
         return df
 
     def cleaned(self, dataset: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.compare import count_differences
@@ -65,6 +68,45 @@ def test_versions_hold_no_erased_driver(spark, data_root, expected, asked_before
         assert wh.read(spark, table).join(requests, "driver_id", "left_semi").isEmpty()
 
 
+def test_all_tables_roll_back_to_a_version(spark, data_root):
+    """Forward again, too: the state before a rollback is a version like any other."""
+    raw = str(data_root / "odd")
+    requests = read_erasure_requests(spark, raw)
+    wh = Warehouse(fresh_dir(spark, "rolled-back"))
+    dates = all_drop_dates(spark, raw)
+    for date in dates[:2]:
+        versions.versioned_refresh(spark, wh, raw, date, requests, "test")
+
+    def differences(of, version):
+        """Keys removed, added and changed in each table between a kept version and rows now."""
+        each = [
+            count_differences(versions.table_as_of(spark, wh, table, version), of(table), keys, (*RUN_COLUMNS, "file_date"), ("total_points",))
+            .withColumn("table_name", F.lit(table))
+            for table, keys in TABLE_KEYS.items()
+        ]
+        rows = reduce(DataFrame.unionByName, each).collect()
+        return {r.table_name: (r.row_count, r.removed, r.added, r.changed) for r in rows}
+
+    def moved(version):
+        """Tables that do not hold the rows of a version."""
+        return {t: d for t, d in differences(lambda table: wh.read_public(spark, table), version).items() if any(d[1:])}
+
+    with pytest.raises(ValueError, match="no version 9"):
+        versions.rollback_tables(spark, wh, 9)
+    # Stored standings keep seasons that a correction has emptied; those of a version do not.
+    assert moved(2).keys() <= {"driver_standings", "constructor_standings"}, moved(2)
+    expected = differences(lambda t: versions.table_as_of(spark, wh, t, 1), 2)
+    assert versions.rollback_tables(spark, wh, 1) == 3
+    changes = {r.table_name: (r.row_count, r.deleted, r.inserted, r.updated)
+               for r in versions.version_changes(spark, wh).where("version = 3").collect()}
+    assert changes == expected
+    assert not moved(1)
+    assert versions.keep_version(spark, wh, raw, dates[1]) == 2
+    assert versions.rollback_tables(spark, wh, 2) == 4
+    assert not moved(2)
+    assert versions.versioned_refresh(spark, wh, raw, dates[2], requests, "test") == 5
+
+
 def test_erased_correction_does_not_bring_back_the_older_row(spark, scratch):
     """Driver 9 takes over the only result of a partition and is erased: the row of driver 1 stays gone."""
     from paddock.sources.tables import read_table, upsert
