@@ -17,6 +17,8 @@ from paddock.llm.tables import read_table
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
 LEAST_SCORE = 0.6
+# Matches of one text that are collected together.
+BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -112,34 +114,57 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements; ``items`` is worked out once."""
+
+    def cut(held: Column) -> Column:
+        last = F.floor(F.greatest(F.size(held) - 1, F.lit(0)) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(held, i * BLOCK + 1, F.lit(BLOCK)))
+
+    return F.element_at(F.transform(F.array(items), cut), 1)
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
-    """All confirmed spans of one kind, in code points; the end is exclusive."""
+    """All confirmed spans of one kind, in code points; the end is exclusive.
+
+    Each match comes with the text since the last one and the characters behind
+    it, so no match needs a walk through the whole text.  Spans are collected
+    block by block, because an array is copied whenever it grows.
+    """
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    between = F.split(text, kind.pattern, -1)
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        stop = start + F.length(pair["found"])
-        near = F.lower(
-            F.substring(
-                text,
-                F.greatest(start - CONTEXT_CHARS, F.lit(0)).cast("int") + 1,
-                (stop - start).cast("int") + 2 * CONTEXT_CHARS,
-            )
-        )
+    behind = F.regexp_extract_all(text, F.lit(f"{kind.pattern}(?=((?s:.{{0,{CONTEXT_CHARS}}})))"), F.lit(1))
+    matches = F.zip_with(found, behind, lambda f, b: F.struct(f.alias("found"), b.alias("behind")))
+    # The piece behind the last match has no partner.
+    pieces = F.zip_with(F.split(text, kind.pattern, -1), matches, lambda a, m: F.struct(a.alias("before"), m.alias("match")))
+    none = F.array().cast(SPAN)
+
+    def add(state: Column, piece: Column) -> Column:
+        match = piece["match"]["found"]
+        start = state["at"] + F.length(piece["before"])
+        stop = start + F.length(match)
+        ahead = F.right(F.concat(state["ahead"], piece["before"]), F.lit(CONTEXT_CHARS))
+        near = F.lower(F.concat(ahead, match, piece["match"]["behind"]))
         score = F.least(F.lit(1.0), F.when(near.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0) + kind.score)
         span = F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), stop.alias("stop"), score.alias("score")
         )
-        spans = F.when(_is_valid(kind.name, pair["found"]), F.concat(state["spans"], F.array(span).cast(SPAN)))
-        return F.struct(stop.alias("at"), spans.otherwise(state["spans"]).alias("spans"))
+        spans = F.when(_is_valid(kind.name, match), F.concat(state["spans"], F.array(span).cast(SPAN)))
+        return F.struct(
+            stop.alias("at"),
+            F.right(F.concat(ahead, match), F.lit(CONTEXT_CHARS)).alias("ahead"),
+            spans.otherwise(state["spans"]).alias("spans"),
+        )
 
-    pairs = F.zip_with(
-        F.slice(between, F.lit(1), F.size(found)), found, lambda a, b: F.struct(a.alias("before"), b.alias("found"))
-    )
-    none = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    spans = F.aggregate(pairs, start, add, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), state["ahead"].alias("ahead"), none.alias("spans"))
+        return F.aggregate(
+            block, start, add,
+            lambda new: F.struct(new["at"].alias("at"), new["ahead"].alias("ahead"), F.concat(state["spans"], new["spans"]).alias("spans")),
+        )
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("ahead"), none.alias("spans"))
+    whole = F.filter(pieces, lambda piece: piece["match"].isNotNull())
+    spans = F.aggregate(_in_blocks(whole), start, add_block, lambda state: state["spans"])
     if not kind.always:
         spans = F.filter(spans, lambda span: span["score"] >= LEAST_SCORE)
     return F.when(text.rlike(kind.present), spans).otherwise(none)

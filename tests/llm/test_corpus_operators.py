@@ -108,6 +108,14 @@ def base_spans(text: str) -> list[tuple]:
     return sorted(found)
 
 
+def test_many_matches_in_one_text_keep_their_places(spark):
+    """Made-up addresses, more than one block of them, with characters outside the basic plane between."""
+    text = "".join(f"\U0001f600 u{i}@example.org, " for i in range(1000))
+    [row] = personal_data.find_personal_data(table(spark, [text])).collect()
+    expected = [(m.start(), m.end()) for m in re.finditer(r"u[0-9]+@example\.org", text)]
+    assert [(s.start, s.stop) for s in row.spans] == expected
+
+
 def test_personal_data_matches_the_plain_patterns(spark):
     # All addresses and numbers here are made up for the test.
     texts = [
