@@ -93,7 +93,7 @@ def test_all_tables_roll_back_to_a_version(spark, data_root):
 
     with pytest.raises(ValueError, match="no version 9"):
         versions.rollback_tables(spark, wh, 9)
-    # Stored standings keep seasons that a correction has emptied; those of a version do not.
+    # Standings of a version come from all of its race results, stored ones only from the seasons that a drop touched.
     assert moved(2).keys() <= {"driver_standings", "constructor_standings"}, moved(2)
     expected = differences(lambda t: versions.table_as_of(spark, wh, t, 1), 2)
     assert versions.rollback_tables(spark, wh, 1) == 3
