@@ -6,6 +6,7 @@ mod 97 for bank accounts), and words close by raise a span's score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,14 +115,19 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _in_blocks(items: Column) -> Column:
-    """An array cut into arrays of ``BLOCK`` elements; ``items`` is worked out once."""
+    """An array cut into arrays of ``BLOCK`` elements."""
 
     def cut(held: Column) -> Column:
         last = F.floor(F.greatest(F.size(held) - 1, F.lit(0)) / BLOCK).cast("int")
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(held, i * BLOCK + 1, F.lit(BLOCK)))
 
-    return F.element_at(F.transform(F.array(items), cut), 1)
+    return _with(items, cut)
 
 
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
@@ -197,20 +203,33 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     spans = "__spans"
 
-    def mask(state: Column, span: Column) -> Column:
-        before = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        masked = F.struct(
-            span["stop"].alias("at"),
-            F.concat(state["out"], before, F.lit("["), F.upper(span["kind"]), F.lit("]")).alias("out"),
-        )
-        inside = F.struct(F.greatest(state["at"], span["stop"]).alias("at"), state["out"].alias("out"))
-        return F.when(span["start"] >= state["at"], masked).otherwise(inside)
+    def mask_block(state: Column, block: Column) -> Column:
+        """Mask the spans of a block in the piece of text that holds them, so that none needs a walk through all of it."""
+        begin = state["at"]
+        length = F.greatest(begin, F.array_max(F.transform(block, lambda span: span["stop"]))) - begin
+
+        def mask(piece: Column) -> Column:
+            def add(inner: Column, span: Column) -> Column:
+                before = F.substring(piece, (inner["at"] - begin + 1).cast("int"), (span["start"] - inner["at"]).cast("int"))
+                masked = F.struct(
+                    span["stop"].alias("at"),
+                    F.concat(inner["out"], before, F.lit("["), F.upper(span["kind"]), F.lit("]")).alias("out"),
+                )
+                inside = F.struct(F.greatest(inner["at"], span["stop"]).alias("at"), inner["out"].alias("out"))
+                return F.when(span["start"] >= inner["at"], masked).otherwise(inside)
+
+            return F.aggregate(
+                block, F.struct(begin.alias("at"), F.lit("").alias("out")), add,
+                lambda new: F.struct(new["at"].alias("at"), F.concat(state["out"], new["out"]).alias("out")),
+            )
+
+        return _with(F.substring(text, (begin + 1).cast("int"), length.cast("int")), mask)
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     masked = F.aggregate(
-        spans,
+        _in_blocks(F.col(spans)),
         start,
-        mask,
+        mask_block,
         lambda state: F.concat(state["out"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))),
     )
     found = find_personal_data(docs, text, spans)

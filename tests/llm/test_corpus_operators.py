@@ -114,6 +114,16 @@ def test_many_matches_in_one_text_keep_their_places(spark):
     [row] = personal_data.find_personal_data(table(spark, [text])).collect()
     expected = [(m.start(), m.end()) for m in re.finditer(r"u[0-9]+@example\.org", text)]
     assert [(s.start, s.stop) for s in row.spans] == expected
+    [row] = personal_data.mask_personal_data(table(spark, [text + "end"])).collect()
+    assert row.text == "😀 [EMAIL], " * 1000 + "end"
+
+
+def test_overlapping_spans_are_masked_once_also_across_blocks(spark, monkeypatch):
+    """Made-up numbers: the address lies inside the phone number, which begins before it."""
+    monkeypatch.setattr(personal_data, "BLOCK", 1)
+    texts = ["+1 1.2.3.4 5678901 x 9.9.9.9", "a@b.co 1.2.3.4"]
+    masked = [r.text for r in personal_data.mask_personal_data(table(spark, texts)).orderBy("doc_id").collect()]
+    assert masked == ["[PHONE] x [IP]", "[EMAIL] [IP]"]
 
 
 def test_personal_data_matches_the_plain_patterns(spark):
