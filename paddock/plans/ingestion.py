@@ -31,8 +31,10 @@ from paddock.plans.state import FACTS
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.raw import DELIVERIES, drop_dates, read_drop, read_raw
 from paddock.sources.tables import (
+    clear_partitions,
     overwrite_partitions,
     selective_upsert,
+    touched_partitions,
     upsert,
     write_overwrite,
 )
@@ -40,6 +42,9 @@ from paddock.sources.tables import (
 QUARANTINE_TABLE = "results_quarantine"
 # Which race buckets of race_results hold which seasons.
 SEASON_BUCKETS = "season_buckets"
+# Seasons that lost race results to other seasons, by the drop that moved them.
+LEFT_SEASONS = "left_seasons"
+LEFT_SCHEMA = "file_date STRING, race_year INT"
 
 
 def load_dataset(
@@ -112,6 +117,7 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, results: DataFrame,
         now, by_drop=False, width=wh.bucket_width,
     ).persist()
     try:
+        note_left_seasons(spark, wh, wide)
         # One row per (race, driver) per drop after the results dedupe.
         upsert(spark, wide, wh.path("race_results"), ["race_id", "driver_id"], "race_bucket", validate=False)
         note_seasons(spark, wh, wide)
@@ -135,8 +141,32 @@ def note_seasons(spark: SparkSession, wh: Warehouse, race_results: DataFrame) ->
     pairs.coalesce(1).write.mode("append").parquet(wh.path(SEASON_BUCKETS))
 
 
+def note_left_seasons(spark: SparkSession, wh: Warehouse, race_results: DataFrame) -> None:
+    """Note the seasons that lose stored rows to ``race_results``, since a race can change its season between drops.
+
+    To be called before the rows are replaced, so that a refresh which was cut
+    short and started again still knows these seasons.
+    """
+    if not wh.exists(spark, "race_results"):
+        return
+    stored = touched_partitions(wh.read(spark, "race_results"), race_results, "race_bucket")
+    stored = stored.select("race_id", "driver_id", F.col("race_year").alias("left"))
+    moved = race_results.join(stored, ["race_id", "driver_id"]).where(~F.col("left").eqNullSafe(F.col("race_year")))
+    seasons = moved.select("file_date", "left").distinct().collect()
+    if seasons:
+        spark.createDataFrame(seasons, LEFT_SCHEMA).coalesce(1).write.mode("append").parquet(wh.path(LEFT_SEASONS))
+
+
+def left_seasons(spark: SparkSession, wh: Warehouse, file_date: str) -> DataFrame:
+    """Seasons that lost rows when a drop was stored."""
+    if not wh.exists(spark, LEFT_SEASONS):
+        return spark.createDataFrame([], "race_year INT")
+    noted = spark.read.schema(LEFT_SCHEMA).parquet(wh.path(LEFT_SEASONS))
+    return noted.where(F.col("file_date") == file_date).select("race_year").distinct()
+
+
 def touched_seasons(spark: SparkSession, wh: Warehouse, results: DataFrame, file_date: str) -> DataFrame:
-    """Every stored race result of the seasons in which a drop wrote some of its ``results``.
+    """Every stored race result of the seasons in which a drop wrote some of its ``results``, or from which it took some.
 
     Reads only the buckets that the drop wrote to, and those that hold its seasons.
     """
@@ -150,7 +180,7 @@ def touched_seasons(spark: SparkSession, wh: Warehouse, results: DataFrame, file
 
     written_to = results.select(race_bucket(F.col("race_id"), wh.bucket_width).alias("race_bucket"))
     written = in_buckets(written_to).where(F.col("file_date") == file_date)
-    seasons = written.select("race_year").distinct()
+    seasons = written.select("race_year").union(left_seasons(spark, wh, file_date)).distinct()
     rows = in_buckets(join_with_nulls(wh.read(spark, SEASON_BUCKETS), seasons, ["race_year"], "left_semi"))
     return join_with_nulls(rows, seasons, ["race_year"], "left_semi")
 
@@ -162,8 +192,12 @@ def refresh_standings(spark: SparkSession, wh: Warehouse, results: DataFrame, fi
         return
     touched = touched_seasons(spark, wh, results, file_date).persist()
     try:
+        left = touched.select("race_year").distinct()
+        emptied = join_with_nulls(left_seasons(spark, wh, file_date), left, ["race_year"], "left_anti").collect()
         for table in tables:
-            overwrite_partitions(STANDINGS[table](touched), wh.path(table), "race_year")
+            ranked = STANDINGS[table](touched)
+            overwrite_partitions(ranked, wh.path(table), "race_year")
+            clear_partitions(spark, wh.path(table), "race_year", [r.race_year for r in emptied], ranked.schema)
     finally:
         touched.unpersist()
 

@@ -9,7 +9,7 @@ from paddock.plans import analytics, approx, history, ingestion, presentation, q
 from paddock.plans.state import DropHistory
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.raw import DELIVERIES, delivery_path, read_delivery
-from paddock.sources.tables import overwrite_partitions
+from paddock.sources.tables import overwrite_partitions, upsert
 from tests.oracle import duck_rows
 
 
@@ -70,6 +70,28 @@ def test_standings_refresh_reads_only_buckets_of_touched_seasons(spark, scratch)
     assert {r.race_bucket for r in found.collect()} == {1, 4, 7, 10, 30}
 
 
+def test_standings_follow_a_race_that_changes_its_season(spark, scratch):
+    """Race 1 moves from 2000, which keeps another race, and race 30 from 2002, which is then empty."""
+    wh = Warehouse(scratch, bucket_width=10)
+    schema = """race_id bigint, driver_id bigint, race_year int, driver_name string, driver_nationality string,
+        points double, position int, file_date string, race_bucket bigint"""
+
+    def race(number, year, date):
+        return (number, 1, year, "d", "n", 10.0, 1, date, number // 10)
+
+    def take_in(rows, date):
+        new = spark.createDataFrame(rows, schema)
+        ingestion.note_left_seasons(spark, wh, new)
+        upsert(spark, new, wh.path("race_results"), ["race_id", "driver_id"], "race_bucket")
+        ingestion.note_seasons(spark, wh, new)
+        ingestion.refresh_standings(spark, wh, new, date, ["driver_standings"])
+        return {r.race_year: r.wins for r in wh.read(spark, "driver_standings").collect()}
+
+    first = [race(1, 2000, "2021-01-01"), race(2, 2000, "2021-01-01"), race(30, 2002, "2021-01-01")]
+    assert take_in(first, "2021-01-01") == {2000: 2, 2002: 1}
+    assert take_in([race(1, 2001, "2021-01-02"), race(30, None, "2021-01-02")], "2021-01-02") == {2000: 1, 2001: 1, None: 1}
+
+
 def test_a_large_lap_file_is_read_in_parts(spark, scratch):
     path = delivery_path(scratch, "2021-01-01", "lap_times")
     laps = spark.range(20_000).selectExpr("id", "id % 20", "id % 70", "1", "'1:30.000'", "90000")

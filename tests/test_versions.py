@@ -93,8 +93,8 @@ def test_all_tables_roll_back_to_a_version(spark, data_root):
 
     with pytest.raises(ValueError, match="no version 9"):
         versions.rollback_tables(spark, wh, 9)
-    # Standings of a version come from all of its race results, stored ones only from the seasons that a drop touched.
-    assert moved(2).keys() <= {"driver_standings", "constructor_standings"}, moved(2)
+    # Standings of a version come from all of its race results, stored ones from the seasons that each drop touched.
+    assert not moved(2)
     expected = differences(lambda t: versions.table_as_of(spark, wh, t, 1), 2)
     assert versions.rollback_tables(spark, wh, 1) == 3
     changes = {r.table_name: (r.row_count, r.deleted, r.inserted, r.updated)
