@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import accounting, championship
+from paddock.plans import accounting, analytics, championship
 from paddock.plans.analytics import race_order
 from paddock.plans.state import DropHistory
 from tests.oracle import same_rows
@@ -74,3 +74,15 @@ def test_forecast_knows_no_later_race(spark, seed):
     last = championship.forecast_titles(frame).where(F.col("race_id") == 6).collect()
     leaders = [d for d in totals if totals[d] == max(totals.values())]
     assert {r.driver_id: r.probability for r in last} == {d: (d in leaders) / len(leaders) for d in totals}
+
+
+def test_season_rows_are_not_shuffled(spark, medium, monkeypatch):
+    """Only totals travel: the many rows of a season's table are made where they are ranked."""
+    monkeypatch.setattr(analytics, "TABLE_ROWS", 100)
+    for query in (analytics.championship_progression,):
+        found = query(spark, medium)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("Generate explode(slice(")]
+    few = {tuple(r) for r in analytics.championship_progression(spark, medium).collect()}
+    monkeypatch.undo()
+    assert few == {tuple(r) for r in analytics.championship_progression(spark, medium).collect()}
