@@ -86,3 +86,9 @@ def test_season_rows_are_not_shuffled(spark, medium, monkeypatch):
     few = {tuple(r) for r in analytics.championship_progression(spark, medium).collect()}
     monkeypatch.undo()
     assert few == {tuple(r) for r in analytics.championship_progression(spark, medium).collect()}
+
+
+def test_only_leaders_are_shuffled_for_a_decided_title(spark, medium):
+    plan = championship.title_clinched(spark, medium)._jdf.queryExecution().executedPlan().toString()
+    made = plan[:plan.index("Generate explode(slice(")]
+    assert "Filter (place" in made.rsplit("Exchange", 1)[-1]
