@@ -79,7 +79,7 @@ def test_forecast_knows_no_later_race(spark, seed):
 def test_season_rows_are_not_shuffled(spark, medium, monkeypatch):
     """Only totals travel: the many rows of a season's table are made where they are ranked."""
     monkeypatch.setattr(analytics, "TABLE_ROWS", 100)
-    for query in (analytics.championship_progression,):
+    for query in (analytics.championship_progression, championship.title_odds):
         found = query(spark, medium)
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan[:plan.index("Generate explode(slice(")]
