@@ -173,3 +173,22 @@ def test_approximate_counts_and_quantiles_are_close(spark, small):
     assert all(abs(found[year] - n) <= max(1, 0.05 * n) for year, n in rows if year in found) and len(found) > 10
     for row in approx.approx_lap_time_quantiles(spark, small).limit(20).collect():
         assert row.laps > 0 and row.p50_ms <= row.p90_ms
+
+
+def test_more_races_do_not_make_more_buckets(spark, scratch):
+    for last in (50, 6_400, 1_000_000):
+        races = spark.createDataFrame([(1,), (last,)], "raceId BIGINT")
+        assert last // Warehouse.sized_for(scratch, races).bucket_width <= 64
+
+
+def test_upsert_by_group_equals_plain_upsert(spark, scratch):
+    """Made-up rows: a replaced key, a new one, a NULL in a key, and a race that the source does not have."""
+    columns = "race_id BIGINT, driver_id BIGINT, points INT, race_bucket BIGINT"
+    old = spark.createDataFrame([(1, 1, 5, 0), (1, None, 6, 0), (2, 1, 7, 0), (9, 1, 8, 1)], columns)
+    new = spark.createDataFrame([(1, 1, 50, 0), (1, 3, 60, 0)], columns)
+    found = []
+    for name, group in (("plain", None), ("grouped", "race_id")):
+        upsert(spark, old, f"{scratch}/{name}", ["race_id", "driver_id"], "race_bucket", validate=False, group=group)
+        upsert(spark, new, f"{scratch}/{name}", ["race_id", "driver_id"], "race_bucket", validate=False, group=group)
+        found.append({tuple(r) for r in spark.read.schema(columns).parquet(f"{scratch}/{name}").collect()})
+    assert found[0] == found[1] == {(1, 1, 50, 0), (1, 3, 60, 0), (1, None, 6, 0), (2, 1, 7, 0), (9, 1, 8, 1)}
