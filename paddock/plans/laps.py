@@ -19,19 +19,14 @@ from paddock.plans.processed import LAP_TIMES_CLEANING_SQL, PIT_STOPS_CLEANING_S
 from paddock.plans.state import DropHistory
 
 
-def _current_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Current lap rows, for aggregates, which combine rows before they shuffle."""
-    return DropHistory(spark, raw_dir).current("lap_times")
-
-
-def _laps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Current lap rows clustered by race, shared by every window below."""
-    return _current_laps(spark, raw_dir).repartition("race_id")
+def _laps(spark: SparkSession, raw_dir: str, *columns: str) -> DataFrame:
+    """Current lap rows with the named columns, clustered by race for every window and aggregate below."""
+    return DropHistory(spark, raw_dir).by_race("lap_times", *columns)
 
 
 def fastest_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The fastest timed lap of every race (ties give several rows)."""
-    laps = _laps(spark, raw_dir).where(F.col("milliseconds").isNotNull())
+    laps = DropHistory(spark, raw_dir).current("lap_times").repartition("race_id").where(F.col("milliseconds").isNotNull())
     best = laps.withColumn("__best", F.min("milliseconds").over(Window.partitionBy("race_id")))
     return best.where(F.col("milliseconds") == F.col("__best")).select(
         "race_id", "driver_id", "lap", "milliseconds", "time"
@@ -40,7 +35,7 @@ def fastest_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def laps_led(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Laps led per driver per race."""
-    led = _current_laps(spark, raw_dir).where(F.col("position") == 1)
+    led = _laps(spark, raw_dir, "position").where(F.col("position") == 1)
     return led.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("laps_led"),
         F.min("lap").alias("first_lap_led"),
@@ -50,7 +45,7 @@ def laps_led(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lap_position_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """On-track places gained and lost per driver per race, lap to lap."""
-    laps = _laps(spark, raw_dir)
+    laps = _laps(spark, raw_dir, "position")
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     prev_lap = F.lag("lap").over(w)
     prev_pos = F.lag("position").over(w)
@@ -68,7 +63,7 @@ def lap_position_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def lap_time_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean and sample deviation of lap times after the first lap."""
-    laps = _current_laps(spark, raw_dir).where((F.col("lap") >= 2) & F.col("milliseconds").isNotNull())
+    laps = DropHistory(spark, raw_dir).current("lap_times").where((F.col("lap") >= 2) & F.col("milliseconds").isNotNull())
     return laps.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("laps"),
         F.avg("milliseconds").alias("mean_ms"),
@@ -77,26 +72,31 @@ def lap_time_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def gap_to_leader_by_lap(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Cumulative race time at every lap and the gap to that lap's leader.
+def race_clock(laps: DataFrame, *apart: str) -> DataFrame:
+    """Adds ``cum_ms``, the race time at the end of each lap, counted within the columns ``apart``.
 
-    A driver's running total is defined while laps 1..k all exist with a
-    time; the first gap (missing lap or time) ends the driver's rows.
+    It is defined while laps 1..k all exist with a time; the first gap (missing
+    lap or time) ends it.
     """
-    laps = _laps(spark, raw_dir)
-    w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    w = Window.partitionBy("race_id", "driver_id", *apart).orderBy("lap")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     running = laps.select(
-        "race_id", "driver_id", "lap",
-        F.sum(F.col("milliseconds").cast("bigint")).over(upto).alias("cum_ms"),
+        "*",
+        F.sum(F.col("milliseconds").cast("bigint")).over(upto).alias("__sum"),
         F.row_number().over(w).alias("__n"),
         F.count("milliseconds").over(upto).alias("__timed"),
     )
     # Laps are 1..k without holes exactly when the k-th row is lap k, and every
     # one of them is timed when the running count of times equals k.
-    defined = running.where((F.col("lap") == F.col("__n")) & (F.col("__timed") == F.col("lap")))
+    defined = (F.col("lap") == F.col("__n")) & (F.col("__timed") == F.col("lap"))
+    return running.withColumn("cum_ms", F.when(defined, F.col("__sum"))).drop("__sum", "__n", "__timed")
+
+
+def gap_to_leader_by_lap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cumulative race time at every lap and the gap to that lap's leader."""
+    timed = race_clock(_laps(spark, raw_dir, "milliseconds")).where("cum_ms IS NOT NULL")
     at_lap = Window.partitionBy("race_id", "lap")
-    return defined.select(
+    return timed.select(
         "race_id", "driver_id", "lap", "cum_ms",
         (F.col("cum_ms") - F.min("cum_ms").over(at_lap)).alias("gap_ms"),
     )
@@ -104,7 +104,7 @@ def gap_to_leader_by_lap(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def race_pace_gap(spark: SparkSession, raw_dir: str, min_laps: int = 10) -> DataFrame:
     """Each driver's mean lap (after lap 1) against the race's fastest mean."""
-    laps = _current_laps(spark, raw_dir).where((F.col("lap") >= 2) & F.col("milliseconds").isNotNull())
+    laps = _laps(spark, raw_dir, "milliseconds").where((F.col("lap") >= 2) & F.col("milliseconds").isNotNull())
     means = laps.groupBy("race_id", "driver_id").agg(
         F.avg("milliseconds").alias("mean_ms"), F.count(F.lit(1)).alias("__n")
     ).where(F.col("__n") >= min_laps)

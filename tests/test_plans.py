@@ -41,9 +41,9 @@ def test_lap_cleaning_limits_groups_before_the_shuffle(spark, small):
 
 
 def test_lap_analytics_reuse_the_race_clustering(spark, small):
-    # current laps (one shuffle), then per-driver and per-lap windows share
-    # one clustering by race
-    assert exchanges(laps.gap_to_leader_by_lap(spark, small)) == 2
+    # One shuffle brings the laps of a race together; the choice of the current
+    # row and all windows and aggregates share it.
+    assert exchanges(laps.gap_to_leader_by_lap(spark, small)) == 1
     assert exchanges(laps.fastest_laps(spark, small)) == 2
 
 
