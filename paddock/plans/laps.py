@@ -26,7 +26,7 @@ def _laps(spark: SparkSession, raw_dir: str, *columns: str) -> DataFrame:
 
 def fastest_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The fastest timed lap of every race (ties give several rows)."""
-    laps = DropHistory(spark, raw_dir).current("lap_times").repartition("race_id").where(F.col("milliseconds").isNotNull())
+    laps = _laps(spark, raw_dir, "milliseconds", "time").where(F.col("milliseconds").isNotNull())
     best = laps.withColumn("__best", F.min("milliseconds").over(Window.partitionBy("race_id")))
     return best.where(F.col("milliseconds") == F.col("__best")).select(
         "race_id", "driver_id", "lap", "milliseconds", "time"
