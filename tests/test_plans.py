@@ -45,6 +45,7 @@ def test_lap_analytics_reuse_the_race_clustering(spark, small):
     # row and all windows and aggregates share it.
     assert exchanges(laps.gap_to_leader_by_lap(spark, small)) == 1
     assert exchanges(laps.fastest_laps(spark, small)) == 1
+    assert exchanges(laps.lap_time_consistency(spark, small)) == 1
 
 
 def test_reports_stay_in_the_jvm(spark, small):
