@@ -157,13 +157,13 @@ def race_stints(spark: SparkSession, raw_dir: str) -> DataFrame:
     the lap after each; its fade is the least-squares line of lap time over lap,
     read at the first and the last lap it covers.
     """
-    history = DropHistory(spark, raw_dir)
-    stops = history.current("pit_stops")
-    stop_laps = stops.groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("stops"))
-    laps = join_with_nulls(history.current("lap_times"), stops.select("race_id").distinct(), ["race_id"], "left_semi")
-    laps = join_with_nulls(laps, stop_laps, ["race_id", "driver_id"], "left").withColumn(
-        "stops", F.coalesce("stops", F.array().cast("array<int>"))
+    drive = Window.partitionBy("race_id", "driver_id")
+    rows = DropHistory(spark, raw_dir).laps_and_stops().select(
+        "race_id", "driver_id", "stopped", "lap", "milliseconds",
+        F.collect_set(F.when(F.col("stopped"), F.col("lap"))).over(drive).alias("stops"),
+        F.bool_or("stopped").over(Window.partitionBy("race_id")).alias("has_stops"),
     )
+    laps = rows.where(~F.col("stopped") & F.col("has_stops"))
     slowed = (F.col("lap") == 1) | F.array_contains("stops", F.col("lap")) | F.array_contains("stops", F.col("lap") - 1)
     paced = F.when(~slowed & F.col("milliseconds").isNotNull(), F.col("lap"))
     stints = laps.select(

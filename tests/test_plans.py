@@ -48,6 +48,10 @@ def test_lap_analytics_reuse_the_race_clustering(spark, small):
     assert exchanges(laps.lap_time_consistency(spark, small)) == 1
 
 
+def test_laps_and_pit_stops_share_one_shuffle(spark, small):
+    assert exchanges(laps.race_stints(spark, small)) == 1
+
+
 def test_reports_stay_in_the_jvm(spark, small):
     for df in (presentation.driver_standings_table(spark, small),
                presentation.race_results_table(spark, small),
