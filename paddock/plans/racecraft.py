@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.plans.laps import gap_to_leader_by_lap
+from paddock.plans.laps import gap_to_leader_by_lap, race_clock
 from paddock.plans.processed import LAP_TIMES_CLEANING_SQL, PIT_STOPS_CLEANING_SQL
 from paddock.plans.state import DropHistory
 
@@ -43,31 +43,38 @@ def last_other(race: str, driver: str, point: str, order: list[Column]) -> Colum
 
 def traffic_after_stops(stops: DataFrame, clock: DataFrame) -> DataFrame:
     """For each pit stop, the cars just ahead and just behind when the driver next completes a lap."""
-    exits = clock.select("race_id", "driver_id", (F.col("lap") - 1).alias("lap"), F.col("cum_ms").alias("exit_ms"))
-    asked = stops.select("race_id", "driver_id", "stop", "lap").join(exits, ["race_id", "driver_id", "lap"], "left")
-    point = F.struct("driver_id", "lap", "cum_ms")
-    nothing = F.lit(None).cast("struct<driver_id:bigint,lap:int,cum_ms:bigint>")
-    rows = clock.select(
-        "race_id", "driver_id", F.lit(None).cast("int").alias("stop"), "lap", F.col("cum_ms").alias("at"), point.alias("point")
-    ).unionByName(
-        asked.where("exit_ms IS NOT NULL").select("race_id", "driver_id", "stop", "lap", F.col("exit_ms").alias("at"), nothing.alias("point"))
+    timed = clock.select("race_id", "driver_id", F.lit(None).cast("int").alias("stop"), "lap", "cum_ms")
+    asked = stops.select("race_id", "driver_id", "stop", "lap", F.lit(None).cast("bigint").alias("cum_ms"))
+    return traffic(timed.withColumn("asks", F.lit(False)).union(asked.withColumn("asks", F.lit(True))))
+
+
+def traffic(rows: DataFrame) -> DataFrame:
+    """The same from one table of laps (``cum_ms``: race time at their end) and stops (``asks``)."""
+    next_lap = Window.partitionBy("race_id", "driver_id").orderBy("lap").rangeBetween(1, 1)
+    asks = F.col("asks")
+    rows = rows.select(
+        "race_id", "driver_id", "stop", "asks",
+        F.when(asks, F.max("cum_ms").over(next_lap)).otherwise(F.col("cum_ms")).alias("at"),
+        F.when(~asks, F.struct("driver_id", "lap", "cum_ms")).alias("point"), "lap",
     )
     # A lap completed at the very moment of the exit is ahead.  Of equal times the lowest driver, then lap, stands nearest.
-    asks = F.col("point").isNull()
     nearest = [F.desc("driver_id"), F.desc("lap")]
     found = rows.select(
-        "race_id", "driver_id", "stop", "at", asks.alias("asks"),
+        "race_id", "driver_id", "stop", "at", "asks",
         last_other("race_id", "driver_id", "point", [F.col("at"), asks, *nearest]).alias("ahead"),
         last_other("race_id", "driver_id", "point", [F.desc("at"), asks.desc(), *nearest]).alias("behind"),
-    ).where("asks").select(
+    ).where("asks")
+
+    def known(value: Column, name: str) -> Column:
+        return F.when(F.col("at").isNotNull(), value).alias(name)
+
+    return found.select(
         "race_id", "driver_id", "stop", F.col("at").alias("exit_ms"),
-        F.col("ahead.driver_id").alias("ahead_id"), F.col("ahead.lap").alias("ahead_lap"),
+        known(F.col("ahead.driver_id"), "ahead_id"), known(F.col("ahead.lap"), "ahead_lap"),
         (F.col("at") - F.col("ahead.cum_ms")).alias("ahead_gap_ms"),
-        F.col("behind.driver_id").alias("behind_id"), F.col("behind.lap").alias("behind_lap"),
+        known(F.col("behind.driver_id"), "behind_id"), known(F.col("behind.lap"), "behind_lap"),
         (F.col("behind.cum_ms") - F.col("at")).alias("behind_gap_ms"),
     )
-    without = asked.where("exit_ms IS NULL").select("race_id", "driver_id", "stop")
-    return found.unionByName(without, allowMissingColumns=True)
 
 
 def pit_exit_traffic(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -75,8 +82,10 @@ def pit_exit_traffic(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     A stop without a timed next lap has no exit time and no neighbours.
     """
-    clock = gap_to_leader_by_lap(spark, raw_dir).drop("gap_ms")
-    return traffic_after_stops(DropHistory(spark, raw_dir).current("pit_stops"), clock)
+    timed = race_clock(DropHistory(spark, raw_dir).laps_and_stops(), "stopped").select(
+        "race_id", "driver_id", "stop", "lap", F.when(~F.col("stopped"), F.col("cum_ms")).alias("cum_ms"), F.col("stopped").alias("asks")
+    )
+    return traffic(timed.where("asks OR cum_ms IS NOT NULL"))
 
 
 def battles(clock: DataFrame, close_ms: int = CLOSE_MS, least_laps: int = BATTLE_LAPS) -> DataFrame:

@@ -6,7 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 from paddock.operators.merge import upsert_rows
-from paddock.plans import laps, presentation
+from paddock.plans import laps, presentation, racecraft
 from paddock.plans.processed import CLEANERS
 from paddock.plans.state import DropHistory
 from paddock.plans.warehouse import Warehouse
@@ -50,6 +50,7 @@ def test_lap_analytics_reuse_the_race_clustering(spark, small):
 
 def test_laps_and_pit_stops_share_one_shuffle(spark, small):
     assert exchanges(laps.race_stints(spark, small)) == 1
+    assert exchanges(racecraft.pit_exit_traffic(spark, small)) == 1
 
 
 def test_reports_stay_in_the_jvm(spark, small):
