@@ -38,7 +38,7 @@ def approx_lap_time_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median and 90th percentile lap time per circuit and season."""
     h = DropHistory(spark, raw_dir)
     races = h.raw_races_current().select("race_id", "circuit_id", "race_year")
-    laps = h.current("lap_times").where(F.col("milliseconds").isNotNull()).join(races, "race_id", "inner")
+    laps = h.by_race("lap_times", "milliseconds").where(F.col("milliseconds").isNotNull()).join(races, "race_id", "inner")
     q = laps.groupBy("circuit_id", "race_year").agg(
         F.count(F.lit(1)).alias("laps"),
         F.percentile_approx("milliseconds", [0.5, 0.9], QUANTILE_ACCURACY).alias("__q"),

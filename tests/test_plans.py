@@ -6,7 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 from paddock.operators.merge import upsert_rows
-from paddock.plans import laps, presentation, quality, racecraft
+from paddock.plans import approx, laps, presentation, quality, racecraft
 from paddock.plans.processed import CLEANERS
 from paddock.plans.state import DropHistory
 from paddock.plans.warehouse import Warehouse
@@ -54,7 +54,7 @@ def test_laps_and_pit_stops_share_one_shuffle(spark, small):
 
 
 def test_quantiles_and_lap_checks_shuffle_the_laps_once(spark, small):
-    for query in (quality.lap_results_consistency,):
+    for query in (approx.approx_lap_time_quantiles, quality.lap_results_consistency):
         text = plan_text(query(spark, small))
         assert "partial_collect_set" in text and "WindowGroupLimit" not in text.split("partial_collect_set")[-1]
 
