@@ -11,12 +11,12 @@ of results, with no pair of drivers ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.state import DropHistory
 from paddock.session import fresh_dir
-from paddock.sources.tables import materialize
+from paddock.sources.tables import materialize, read_table, write_overwrite
 
 DAMPING = 0.85
 
@@ -113,35 +113,29 @@ def driver_strength_pagerank(spark: SparkSession, raw_dir: str) -> DataFrame:
 ELO_BASE = 1500.0
 # Most points that a whole season can move a rating by, however many races it has.
 SEASON_K = 160.0
-ELO_SCHEMA = "race_id BIGINT, driver_id BIGINT, change DOUBLE"
 
 
-def elo_race_changes(k: float = SEASON_K):
-    """Per-race rating changes from pairwise finishing order.
+def race_changes(rated: DataFrame, k: float = SEASON_K) -> DataFrame:
+    """Adds ``change``, the rating change of each entrant of a race from pairwise finishing order.
 
     Each entrant plays every other entrant of the race: it scores 1 against
     those it finished ahead of, 0.5 on a tie and 0 otherwise, against an
     expectation from the rating gap.  The change is the mean of (score -
-    expected), times the race's share of ``k``: a season's races share it equally.  Built in a factory so workers receive it by value.
+    expected), times the race's share of ``k``: a season's races share it
+    equally.  The window holds one race, which is bounded by its entrants.
     """
-    import numpy as np
-    import pandas as pd
-
-    def changes(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = len(pdf)
-        if n < 2:
-            return pd.DataFrame({"race_id": pdf.race_id, "driver_id": pdf.driver_id, "change": 0.0})
-        order = pdf.order.to_numpy(dtype=float)
-        r = pdf.rating.to_numpy(dtype=float)
-        score = (order[:, None] < order[None, :]) + 0.5 * (order[:, None] == order[None, :])
-        expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
-        np.fill_diagonal(score, 0.0)
-        np.fill_diagonal(expected, 0.0)
-        change = k / pdf.season_races.iloc[0] * (score - expected).sum(axis=1) / (n - 1)
-        return pd.DataFrame({"race_id": pdf.race_id.to_numpy(), "driver_id": pdf.driver_id.to_numpy(),
-                             "change": change})
-
-    return changes
+    rows = rated.withColumn("__strength", F.pow(F.lit(10.0), F.col("rating") / 400.0))
+    rivals = F.collect_list(F.struct("order", "__strength")).over(Window.partitionBy("race_id"))
+    rows = rows.withColumn("__rivals", rivals)
+
+    def won(rival: Column) -> Column:
+        # An entrant among its own rivals ties with itself as expected, which adds nothing.
+        score = F.when(F.col("order") < rival["order"], 1.0).when(F.col("order") == rival["order"], 0.5).otherwise(0.0)
+        return score - F.col("__strength") / (F.col("__strength") + rival["__strength"])
+
+    total = F.aggregate("__rivals", F.lit(0.0), lambda sum, rival: sum + won(rival))
+    mean = total / F.nullif(F.size("__rivals") - 1, F.lit(0))
+    return rows.withColumn("change", F.coalesce(F.lit(k) / F.col("season_races") * mean, F.lit(0.0))).drop("__strength", "__rivals")
 
 
 def elo_entries(h: DropHistory) -> DataFrame:
@@ -161,59 +155,37 @@ def elo_ratings(entries: DataFrame, k: float = SEASON_K, base: float = ELO_BASE)
 
     Within a season every race is scored against the ratings the drivers
     held when the season began, so all races of a season are computed in
-    parallel (one pandas group per race, bounded by its entrants).  The
-    season's changes are summed into the ratings that start the next
-    season: one checkpointed Spark job per season, never the whole history
-    in one task.  Each result row reports the rating before the race (the
+    parallel.  The season's changes are summed into the ratings that start the
+    next season: one Spark job per season, which reads that season's entries
+    only.  Each result row reports the rating before the race (the
     season-start rating plus earlier changes that season, in date order),
     the change and the rating after.
     """
     spark = entries.sparkSession
     work = fresh_dir(spark, "elo")
-    entries = materialize(entries.repartition("race_id"), f"{work}/entries")
+    write_overwrite(entries, f"{work}/entries", ["race_year"])
+    entries = read_table(spark, f"{work}/entries", entries.schema)
     seasons = [r[0] for r in entries.select("race_year").distinct().orderBy("race_year").collect()]
-    changes_fn = elo_race_changes(k)
     ratings = spark.createDataFrame([], "driver_id BIGINT, rating DOUBLE, starts ARRAY<STRUCT<race_year: INT, rating: DOUBLE>>")
     for season in seasons:
-        ent = entries.where(F.col("race_year") == season)
-        drivers = ent.select("driver_id").distinct()
-        current = drivers.join(ratings, "driver_id", "left").select(
-            "driver_id", F.coalesce("rating", F.lit(base)).alias("rating")
-        )
-        scored = ent.join(current, "driver_id")
-        season_change = (
-            scored.select("race_id", "driver_id", "order", "season_races", "rating")
-            .groupBy("race_id").applyInPandas(changes_fn, ELO_SCHEMA)
-            .groupBy("driver_id").agg(F.sum("change").alias("change"))
+        rated = entries.where(F.col("race_year") == season).join(ratings.select("driver_id", "rating"), "driver_id", "left").withColumn(
+            "rating", F.coalesce("rating", F.lit(base))
         )
-        started = current.join(season_change, "driver_id", "left").select(
-            "driver_id", "rating", F.coalesce("change", F.lit(0.0)).alias("change")
-        )
-        ratings = (
-            ratings.join(started, "driver_id", "full_outer")
-            .select(
-                "driver_id",
-                (F.coalesce(started["rating"], ratings["rating"]) + F.coalesce(F.col("change"), F.lit(0.0)))
-                .alias("rating"),
-                F.when(started["rating"].isNotNull(),
-                       F.concat(F.coalesce(F.col("starts"), F.array().cast(
-                           "array<struct<race_year:int,rating:double>>")),
-                           F.array(F.struct(F.lit(season).alias("race_year"), started["rating"].alias("rating")))))
-                .otherwise(F.col("starts")).alias("starts"),
-            )
+        raced = race_changes(rated, k).groupBy("driver_id").agg(F.first("rating").alias("start"), F.sum("change").alias("change"))
+        start = F.struct(F.lit(season).cast("int").alias("race_year"), F.col("start").alias("rating"))
+        none = F.array().cast("array<struct<race_year:int,rating:double>>")
+        ratings = ratings.join(raced, "driver_id", "full_outer").select(
+            "driver_id",
+            F.coalesce(F.col("start") + F.col("change"), F.col("rating")).alias("rating"),
+            F.when(F.col("start").isNotNull(), F.concat(F.coalesce("starts", none), F.array(start))).otherwise(F.col("starts")).alias("starts"),
         )
         ratings = materialize(ratings, f"{work}/ratings-{season}")
-    season_start = ratings.select("driver_id", F.explode("starts").alias("s")).select(
-        "driver_id", F.col("s.race_year").alias("race_year"), F.col("s.rating").alias("season_rating")
-    )
-    rated = entries.join(season_start, ["driver_id", "race_year"])
-    per_race = rated.select("race_id", "driver_id", "order", "season_races", F.col("season_rating").alias("rating")).groupBy(
-        "race_id").applyInPandas(changes_fn, ELO_SCHEMA)
+    season_start = ratings.select("driver_id", F.explode("starts").alias("s")).select("driver_id", "s.race_year", "s.rating")
     w = Window.partitionBy("driver_id", "race_year").orderBy("race_date", "race_id")
     before = F.coalesce(F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    out = rated.join(per_race, ["race_id", "driver_id"]).select(
+    out = race_changes(entries.join(season_start, ["driver_id", "race_year"]), k).select(
         "race_id", "race_year", "race_date", "driver_id", F.col("order").alias("finish_order"),
-        (F.col("season_rating") + before).alias("rating_before"), "change",
+        (F.col("rating") + before).alias("rating_before"), "change",
     )
     return out.withColumn("rating_after", F.col("rating_before") + F.col("change"))
 

@@ -133,6 +133,18 @@ def test_elo_changes_are_zero_sum_and_chain(spark, small):
         assert np.allclose(g.rating_before.to_numpy()[1:], g.rating_after.to_numpy()[:-1])
 
 
+def test_rating_changes_of_a_race_match_all_pairs_and_need_no_python_worker(spark):
+    # Two races, one of them with a tie, and a driver alone on the track.
+    entries = [(1, 1, 1, 1500.0), (1, 2, 2, 1620.0), (1, 3, 2, 1380.0), (2, 1, 2, 1500.0), (2, 2, 1, 1620.0), (3, 3, 1, 1380.0)]
+    rated = spark.createDataFrame([(*e, 4) for e in entries], "race_id long, driver_id long, `order` int, rating double, season_races long")
+    changes = ratings.race_changes(rated, 160.0)
+    for row in changes.collect():
+        rivals = [(o, r) for race, driver, o, r in entries if race == row.race_id and driver != row.driver_id]
+        won = [(row.order < o) + 0.5 * (row.order == o) - 1 / (1 + 10 ** ((r - row.rating) / 400)) for o, r in rivals]
+        assert np.isclose(row.change, 40 * sum(won) / len(won) if won else 0.0)
+    assert "Pandas" not in changes._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_streaks_and_stints_match_brute_force(spark, data_root, scale):
     from paddock.plans.analytics import driver_team_stints, win_streaks
