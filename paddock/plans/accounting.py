@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.merge import join_with_nulls
 from paddock.plans.processed import (
+    CLEANERS,
     LAP_TIMES_CLEANING_SQL,
     PIT_STOPS_CLEANING_SQL,
     QUALIFYING_CLEANING_SQL,
     RESULTS_CLEANING_SQL,
+    distinct_by_race,
 )
 from paddock.plans.state import DIMENSIONS, FACTS, DropHistory
 from paddock.plans.warehouse import TABLE_KEYS
@@ -21,17 +24,16 @@ REQUIRED = {"results": ("resultId", "raceId"), "qualifying": ("qualifyId", "race
 COUNTS = ("delivered", "rejected", "repeats", "outvoted", "inserted", "replaced")
 
 
-def count_delivered(raw: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
+def count_delivered(raw: DataFrame, required: tuple[str, ...] = (), different: DataFrame | None = None) -> DataFrame:
     """Per drop: rows delivered, rows refused for a NULL key, and exact copies beyond the first.
 
-    Copies are counted map-side, so a large group of them stays small.
+    ``different`` holds the distinct rows of ``raw``, if they are at hand.
     """
     refused = reduce(lambda found, c: found | F.col(c).isNull(), required, F.lit(False))
-    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("__copies")).withColumn("__refused", refused)
-    return rows.groupBy("file_date").agg(
-        F.sum("__copies").alias("delivered"),
-        F.sum(F.when(F.col("__refused"), F.col("__copies")).otherwise(0)).alias("rejected"),
-        F.sum(F.when(F.col("__refused"), 0).otherwise(F.col("__copies") - 1)).alias("repeats"),
+    came = raw.groupBy("file_date").agg(F.count("*").alias("delivered"), F.count_if(refused).alias("rejected"))
+    once = (raw.distinct() if different is None else different).groupBy("file_date").agg(F.count_if(~refused).alias("once"))
+    return join_with_nulls(came, once, ["file_date"]).select(
+        "file_date", "delivered", "rejected", (F.col("delivered") - F.col("rejected") - F.col("once")).alias("repeats")
     )
 
 
@@ -60,8 +62,15 @@ def delivery_accounting(spark: SparkSession, raw_dir: str) -> DataFrame:
     h = DropHistory(spark, raw_dir)
     parts = []
     for dataset in DIMENSIONS + FACTS:
-        came = count_delivered(h.raw(dataset), REQUIRED.get(dataset, ()))
-        stored = count_stored(h.cleaned(dataset), TABLE_KEYS[dataset], dataset in DIMENSIONS)
+        raw = h.raw(dataset)
+        if dataset in DIMENSIONS or dataset == "results":
+            different, cleaned = None, h.cleaned(dataset)
+        else:
+            # Copies change nothing for the cleaning either, so one shuffle by race serves all counts.
+            different = distinct_by_race(raw, "raceId")
+            cleaned = CLEANERS[dataset](different)
+        came = count_delivered(raw, REQUIRED.get(dataset, ()), different)
+        stored = count_stored(cleaned, TABLE_KEYS[dataset], dataset in DIMENSIONS)
         parts.append(came.join(stored, "file_date", "left").withColumn("dataset", F.lit(dataset)))
     counted = reduce(DataFrame.unionByName, parts).fillna(0)
     names = F.explode(F.array(*map(F.lit, DIMENSIONS + FACTS))).alias("dataset")

@@ -1,11 +1,9 @@
 """Lap timing, pit stop and qualifying analytics.
 
-The current lap table comes out of one window over its key, with repeats
-and superseded rows dropped map-side; every analytic here then groups or
-windows by keys that contain ``race_id``.  Windows share one more shuffle (of
-deduped rows, clustered by race); plain aggregates shuffle combined rows only.  A race is
-bounded (entrants times laps), and the heavy veteran driver is spread over
-all races, so no task gets a hot key.
+One shuffle brings the distinct lap rows of a race together.  The choice of
+the current rows, and every window and aggregate here, has keys that contain
+``race_id`` and shares that clustering.  A race is bounded (entrants times laps),
+and the heavy veteran driver is spread over all races, so no task gets a hot key.
 """
 
 from __future__ import annotations

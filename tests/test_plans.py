@@ -6,7 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 from paddock.operators.merge import upsert_rows
-from paddock.plans import approx, laps, presentation, quality, racecraft
+from paddock.plans import accounting, approx, laps, presentation, quality, racecraft
 from paddock.plans.processed import CLEANERS
 from paddock.plans.state import DropHistory
 from paddock.plans.warehouse import Warehouse
@@ -59,6 +59,13 @@ def test_quantiles_and_lap_checks_shuffle_the_laps_once(spark, small):
         assert "partial_collect_set" in text and "WindowGroupLimit" not in text.split("partial_collect_set")[-1]
 
 
+def test_accounting_shuffles_the_laps_once(spark, small):
+    # The cleaning works on rows that already lie together by race, not on the files.
+    text = plan_text(accounting.delivery_accounting(spark, small))
+    for scan in text.split("raw_lap_times.parquet")[:-1]:
+        assert "WindowGroupLimit" not in scan.rsplit("Exchange", 1)[-1]
+
+
 def test_reports_stay_in_the_jvm(spark, small):
     for df in (presentation.driver_standings_table(spark, small),
                presentation.race_results_table(spark, small),
