@@ -9,6 +9,8 @@ from paddock.plans import analytics, approx, history, ingestion, presentation, q
 from paddock.plans.state import DropHistory
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.raw import DELIVERIES, delivery_path, read_delivery
+from paddock.session import folders_listed_by_driver
+from paddock.sources import tables
 from paddock.sources.tables import overwrite_partitions, upsert
 from tests.oracle import duck_rows
 
@@ -192,3 +194,23 @@ def test_upsert_by_group_equals_plain_upsert(spark, scratch):
         upsert(spark, new, f"{scratch}/{name}", ["race_id", "driver_id"], "race_bucket", validate=False, group=group)
         found.append({tuple(r) for r in spark.read.schema(columns).parquet(f"{scratch}/{name}").collect()})
     assert found[0] == found[1] == {(1, 1, 50, 0), (1, 3, 60, 0), (1, None, 6, 0), (2, 1, 7, 0), (9, 1, 8, 1)}
+
+
+def test_upsert_of_many_keys_equals_upsert_of_few(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "FEW_KEYS", 0)
+    test_upsert_by_group_equals_plain_upsert(spark, scratch)
+
+
+def test_a_stored_table_is_found_without_a_spark_job(spark, scratch):
+    overwrite_partitions(spark.range(40).selectExpr("id", "id AS race_bucket"), scratch, "race_bucket")
+    context = spark.sparkContext
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    context.setJobGroup("looking", "looking")
+    try:
+        with folders_listed_by_driver(spark):
+            assert tables.table_exists(spark, scratch) and not tables.table_exists(spark, f"{scratch}/absent")
+        spark.range(1).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("looking")) <= 1
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold") == before
