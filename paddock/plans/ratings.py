@@ -20,6 +20,10 @@ from paddock.sources.tables import materialize, read_table, write_overwrite
 
 DAMPING = 0.85
 
+# The scores of so many drivers (16 bytes each) are sent to every task of a step.
+FEW_DRIVERS = 5_000_000
+ENTRIES_IN_PART = 2_000_000
+
 
 def race_entries(results: DataFrame) -> DataFrame:
     """One row per classified driver and race with the best position held."""
@@ -64,11 +68,17 @@ def pagerank_scores(entries: DataFrame, damping: float = DAMPING, tol: float = 1
         counted.join(nodes, "driver_id")
         .select("race_id", "driver_id", "pos", "out_w"),
         f"{work}/edges",
-    ).repartition("race_id").persist()
+    )
+    # Placed and sorted once, in as many parts as there are cores while they are small.
+    parts = spark.sparkContext.defaultParallelism + edges.count() // ENTRIES_IN_PART
+    edges = edges.repartition(parts, "race_id").sortWithinPartitions("race_id", "pos").persist()
     y = nodes.select("driver_id", "out_w", F.lit(1.0).alias("y"))
     prev = None
     for i in range(max_iter):
         vec = y.select("driver_id", "y")
+        if n <= FEW_DRIVERS:
+            # The entries then stay where they are, race by race; only scores are shuffled.
+            vec = F.broadcast(vec)
         joined = edges.join(vec, "driver_id")
         share = F.when(F.col("out_w") > 0, F.col("y") / F.col("out_w")).otherwise(0.0)
         inflow = F.sum(share).over(per_race.rangeBetween(1, Window.unboundedFollowing))

@@ -55,6 +55,14 @@ def test_delete_driver_records_leaves_no_erased_rows(spark, small):
     assert report["results"].rows_deleted + report["results"].rows_left == before
 
 
+def test_pagerank_of_many_drivers_equals_that_of_few(spark, monkeypatch):
+    """Made-up races, with the scores sent to every task and without."""
+    entries = spark.range(60).selectExpr("id % 12 AS race_id", "id * id % 7 AS driver_id", "int(id % 5) AS pos")
+    few = {r.driver_id: r.score for r in ratings.pagerank_scores(entries).collect()}
+    monkeypatch.setattr(ratings, "FEW_DRIVERS", 0)
+    assert {r.driver_id: r.score for r in ratings.pagerank_scores(entries).collect()} == pytest.approx(few)
+
+
 def test_pagerank_matches_dense_power_iteration(spark, small):
     entries = ratings.race_entries(DropHistory(spark, small).results).toPandas()
     got = {r.driver_id: r.score for r in ratings.pagerank_scores(ratings.race_entries(
