@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.plans import analytics, approx, history, ingestion, presentation, quality, refresh
 from paddock.plans.state import DropHistory
@@ -214,3 +215,21 @@ def test_a_stored_table_is_found_without_a_spark_job(spark, scratch):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("looking")) <= 1
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold") == before
+
+
+def test_a_load_of_many_races_writes_few_buckets(spark, scratch):
+    """Made-up rows: race ids far apart, each of which once had a folder of its own."""
+    races = spark.range(1, 100_000, 500)
+    for dataset, columns in (("races", ["id AS raceId"]), ("qualifying", ["id AS raceId", "id AS qualifyId", "id AS driverId"])):
+        schema = StructType.fromDDL(f"file_date STRING, {DELIVERIES[dataset].schema}")
+        given = {c.split(" AS ")[1] for c in columns} | {"file_date"}
+        rest = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema if f.name not in given]
+        races.selectExpr("'2021-03-21' AS file_date", *columns, *rest).write.parquet(f"{scratch}/raw_{dataset}.parquet")
+    loaded = refresh.ingest_qualifying(spark, scratch)
+    assert loaded.count() == 200
+    assert len({file.rsplit("/", 1)[0] for file in loaded.inputFiles()}) <= 64
+
+
+def test_small_tables_have_few_buckets(spark, scratch):
+    races = spark.range(1, 4_401).toDF("raceId")
+    assert 4_400 // Warehouse.sized_for(scratch, races).bucket_width <= 12
