@@ -99,10 +99,10 @@ def results_upsert_batch(spark: SparkSession, raw_batch: DataFrame, target: str,
 
 
 def start_results_upsert(spark: SparkSession, landing: str, target: str, quarantine: str,
-                         checkpoint: str, data_source: str = "ergast"):
+                         checkpoint: str, data_source: str = "ergast", width: int = DEFAULT_BUCKET_WIDTH):
     """Start the results stream; returns the running query."""
     def apply(drop: DataFrame) -> None:
-        results_upsert_batch(drop.sparkSession, drop, target, quarantine, data_source)
+        results_upsert_batch(drop.sparkSession, drop, target, quarantine, data_source, width)
 
     return start_drop_stream(spark, landing, "results", checkpoint, apply)
 
@@ -148,10 +148,10 @@ def standings_batch(spark: SparkSession, raw_batch: DataFrame, state: str, stand
 
 
 def start_live_standings(spark: SparkSession, landing: str, state: str, standings: str,
-                         races: DataFrame, checkpoint: str):
+                         races: DataFrame, checkpoint: str, width: int = DEFAULT_BUCKET_WIDTH):
     """Start the live standings stream; returns the running query."""
     def apply(drop: DataFrame) -> None:
-        standings_batch(drop.sparkSession, drop, state, standings, races)
+        standings_batch(drop.sparkSession, drop, state, standings, races, width)
 
     return start_drop_stream(spark, landing, "results", checkpoint, apply)
 
