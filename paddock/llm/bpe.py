@@ -13,7 +13,7 @@ import base64
 import os
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, islice
 
 import numpy as np
@@ -35,10 +35,10 @@ REMEMBERED_PIECES = 300_000
 KEPT_PIECES = 100_000
 
 # Texts are split together up to this many characters, so that their new pieces share prefixes.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 
 # Ids are decoded together up to this many, or the ids of one text.
-IDS_AT_ONCE = 500_000
+IDS_AT_ONCE = 100_000
 
 # How far past its own end the split pattern looks before it settles on a piece.
 LOOKAHEAD = 3
@@ -258,8 +258,8 @@ class EncodedText:
         return ids
 
 
-def slices_by_length(texts: list[str], chars: int) -> Iterator[list[str]]:
-    """Cut a list of texts into runs of about ``chars`` characters, one text at least."""
+def slices_by_length(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
+    """Cut texts into runs of about ``chars`` characters, one text at least; only one run is held at a time."""
     few, size = [], 0
     for text in texts:
         few.append(text)
@@ -282,7 +282,7 @@ def encode_texts(docs: DataFrame, encoder: BytePairEncoder, text: str = "text",
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         packed: list[bytes] = []
-        for few in slices_by_length([t or "" for t in texts.to_pylist()], CHARS_AT_ONCE):
+        for few in slices_by_length((t.as_py() or "" for t in texts), CHARS_AT_ONCE):
             packed += shared.value.encode_packed(few)
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         values = pa.py_buffer(b"".join(packed))
